@@ -13,9 +13,11 @@ Three kinds of scorer share one contract, ``probability(features) -> Column``:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from scriptorium.operators.classify import FEATURE_NAMES
 
 WEIGHT_TERMS = ("intercept", *FEATURE_NAMES)
 
+# The external-model UDF and LogisticModel travel to the Python workers by
+# value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class LinearScorer:
@@ -86,31 +92,55 @@ def score_features(features: DataFrame, scorer) -> DataFrame:
 class ExternalScorer:
     """A pre-trained classifier loaded on executors by ``loader()``.
 
-    ``loader`` must be picklable (a module-level function) and return an
-    object with ``predict_proba(matrix)``; column ``class_index`` of its output
-    is the research probability. The loaded model is cached once per Python
-    worker, and rows are scored in Arrow batches.
+    ``loader`` must be picklable (a function, or a ``functools.partial`` of
+    one) and return an object with ``predict_proba(matrix)``; column
+    ``class_index`` of its output is the research probability. Scoring goes
+    through ``predict_batch_udf``: the model is loaded once per Python worker
+    and called on Arrow batches of ``batch_size`` rows.
     """
 
     loader: Callable[[], object]
     class_index: int = 1
+    batch_size: int = 4096
 
     def score(self, features: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import predict_batch_udf
+
         loader, idx = self.loader, self.class_index
-        cache: dict[str, object] = {}
 
-        @F.pandas_udf(T.DoubleType())
-        def predict(*cols):
+        def make_predict_fn():
             import numpy as np
 
-            if "model" not in cache:
-                cache["model"] = loader()
-            matrix = np.column_stack([c.to_numpy(dtype="float64") for c in cols])
-            import pandas as pd
+            model = loader()
+
+            def predict(inputs):
+                return np.asarray(model.predict_proba(inputs), dtype="float64")[:, idx]
+
+            return predict
+
+        predict = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=self.batch_size,
+                                    input_tensor_shapes=[[len(FEATURE_NAMES)]])
+        vector = F.array(*[F.col(n).cast("double") for n in FEATURE_NAMES])
+        return features.withColumn("p", predict(vector))
+
+
+class LogisticModel:
+    """A minimal pre-trained binary logistic model with ``predict_proba``.
+
+    It stands for any classifier object with the same method, for instance
+    one a caller unpickles from a file in its loader.
+    """
+
+    def __init__(self, intercept: float, weights: Sequence[float]):
+        self.intercept = float(intercept)
+        self.weights = tuple(float(w) for w in weights)
 
-            return pd.Series(np.asarray(cache["model"].predict_proba(matrix))[:, idx], dtype="float64")
+    def predict_proba(self, matrix):
+        import numpy as np
 
-        return features.withColumn("p", predict(*[F.col(n) for n in FEATURE_NAMES]))
+        z = self.intercept + np.asarray(matrix, dtype="float64") @ np.asarray(self.weights)
+        p = 1.0 / (1.0 + np.exp(-z))
+        return np.column_stack([1.0 - p, p])
 
 
 @dataclass(frozen=True)

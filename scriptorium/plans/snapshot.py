@@ -114,6 +114,7 @@ def classify_snapshot(
     scorer,
     description: str = CLASSIFICATION_DESCRIPTION,
     stop_after: int | None = None,
+    table_root: str | None = None,
 ) -> DataFrame | None:
     """Run (or resume) the snapshot classification and return the table.
 
@@ -134,7 +135,7 @@ def classify_snapshot(
         _write_once(spark, classify_partition(spark, paths.input_root, date, scorer), paths.output_root, date)
         done += 1
     result = read_classified(spark, paths.output_root)
-    write_table(result, table, WRITE_TRUNCATE)
+    write_table(result, table, WRITE_TRUNCATE, table_root)
     set_table_description(spark, table, description)
     return spark.table(table)
 

@@ -37,7 +37,7 @@ def read_classify_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(struct_of(CLASSIFICATION_DDL + ", updated_date date")).parquet(sink)
 
 
-def _upsert_by_key(keys: list[str], table: str):
+def _upsert_by_key(keys: list[str], table: str, root: str | None = None):
     """foreachBatch handler: replace the rows of the batch's keys in a small result table.
 
     In update mode a batch carries the full current aggregate of every key it
@@ -57,14 +57,15 @@ def _upsert_by_key(keys: list[str], table: str):
             # One row per key (a day or a partition date): the table is small
             # and rewritten in full; the previous version stays readable until
             # the new one has committed.
-            write_table(merged, table, WRITE_TRUNCATE)
+            write_table(merged, table, WRITE_TRUNCATE, root)
         finally:
             batch.unpersist()
 
     return handle
 
 
-def start_share_by_day_stream(spark: SparkSession, source: str, table: str, checkpoint: str, scorer) -> StreamingQuery:
+def start_share_by_day_stream(spark: SparkSession, source: str, table: str, checkpoint: str, scorer,
+                              table_root: str | None = None) -> StreamingQuery:
     """Per-partition classified and research counts, kept current in ``table``."""
     rows = classify_works(read_catalog_stream(spark, source), scorer, keep=("updated_date",))
     counts = rows.groupBy("updated_date").agg(
@@ -72,7 +73,7 @@ def start_share_by_day_stream(spark: SparkSession, source: str, table: str, chec
         F.count(F.when(F.col("is_research"), 1)).alias("research"),
     )
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_upsert_by_key(["updated_date"], table)).start())
+            .foreachBatch(_upsert_by_key(["updated_date"], table, table_root)).start())
 
 
 def _utc_day(ts_col):
@@ -81,7 +82,8 @@ def _utc_day(ts_col):
 
 
 def start_late_update_streams(spark: SparkSession, source: str, counted_table: str, totals_table: str,
-                              checkpoint: str, delay: str = LATE_DELAY) -> tuple[StreamingQuery, StreamingQuery]:
+                              checkpoint: str, delay: str = LATE_DELAY,
+                              table_root: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Two queries over one source: rows per UTC day of ``updated``, with and without the watermark.
 
     The first uses Spark's event-time watermark (``delay`` behind the greatest
@@ -98,9 +100,9 @@ def start_late_update_streams(spark: SparkSession, source: str, counted_table: s
     )
     totals = works.groupBy(_utc_day(F.col("updated")).alias("day")).agg(F.count(F.lit(1)).alias("total"))
     q1 = (counted.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counted")
-          .foreachBatch(_upsert_by_key(["day"], counted_table)).start())
+          .foreachBatch(_upsert_by_key(["day"], counted_table, table_root and f"{table_root}/counted")).start())
     q2 = (totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
-          .foreachBatch(_upsert_by_key(["day"], totals_table)).start())
+          .foreachBatch(_upsert_by_key(["day"], totals_table, table_root and f"{table_root}/totals")).start())
     return q1, q2
 
 
