@@ -11,6 +11,7 @@ from scriptorium.functions.text import word_count
 from scriptorium.operators import catalog as cat
 from scriptorium.operators.classify import filter_journal_articles as eligible_works
 from scriptorium.operators.classify import work_features
+from scriptorium.plans import sql_parts as _q
 from scriptorium.plans.inputs import linear_scorer, read_table
 
 
@@ -97,3 +98,61 @@ def stratified_label_sample(spark: SparkSession, data_dir: str, fraction: float
     """A reproducible 1% sample per type of unlabelled eligible works."""
     return cat.stratified_label_sample(_works(spark, data_dir), read_table(spark, data_dir, "work_labels"),
                                        fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB, input tables as views under their own names).
+FILTER_JOURNAL_ARTICLES_SQL = f"SELECT id, type, publication_year, updated_date FROM catalog_works WHERE {_q.ELIGIBLE_SQL}"
+
+EXTRACT_WORK_FEATURES_SQL = f"SELECT {_q.FEATURES_SELECT} FROM catalog_works WHERE {_q.ELIGIBLE_SQL}"
+
+PAGE_COUNT_SQL = f"""SELECT id, biblio.first_page AS first_page, biblio.last_page AS last_page,
+  {_q.page_count_sql("biblio.first_page", "biblio.last_page")} AS page_count FROM catalog_works"""
+
+STRIP_DOI_PREFIX_SQL = "SELECT id, doi AS doi_raw, ltrim(doi, 'https://doi.org/') AS doi FROM catalog_works"
+
+TITLE_WORD_COUNT_SQL = f"SELECT id, CAST({_q.word_count_sql('title')} AS BIGINT) AS title_word_length FROM catalog_works"
+
+SCORE_RESEARCH_PROBABILITY_SQL = f"WITH {_q.classified_cte()} SELECT openalex_id, z, p FROM labelled"
+
+APPLY_OVERRIDES_AND_THRESHOLD_SQL = f"""WITH {_q.classified_cte()}
+SELECT openalex_id, coalesce(regexp_matches(lower(issue), 'sup|meet'), false) AS issue_override,
+       is_paratext AS paratext_override, proba, is_research FROM labelled"""
+
+CLASSIFY_CATALOG_WORKS_SQL = f"WITH {_q.classified_cte()} SELECT openalex_id, doi, is_research, proba FROM labelled"
+
+PAGE_COUNT_DISTRIBUTION_SQL = f"""WITH {_q.classified_cte()}
+SELECT page_count, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM labelled GROUP BY page_count"""
+
+RESEARCH_SHARE_BY_YEAR_TYPE_SQL = f"""WITH {_q.CATALOG_LATEST_CTE}, {_q.classified_cte("latest", "publication_year, type")}
+SELECT publication_year, type, count(*) AS works, count(*) FILTER (WHERE is_research) AS research,
+       count(*) FILTER (WHERE is_research) / count(*) AS share
+FROM labelled GROUP BY publication_year, type"""
+
+LABEL_CHANGES_BETWEEN_SNAPSHOTS_SQL = f"""WITH {_q.classified_cte("catalog_works", "updated_date, updated")},
+per_partition AS (
+  SELECT * FROM (SELECT openalex_id, updated_date, is_research, proba,
+     row_number() OVER (PARTITION BY openalex_id, updated_date ORDER BY updated DESC) AS rn FROM labelled) WHERE rn = 1),
+ends AS (
+  SELECT openalex_id, count(*) AS partitions, min(updated_date) AS first_date, max(updated_date) AS last_date
+  FROM per_partition GROUP BY openalex_id)
+SELECT e.openalex_id, e.first_date, e.last_date, f.is_research AS first_is_research, l.is_research AS last_is_research,
+       f.proba AS first_proba, l.proba AS last_proba
+FROM ends e JOIN per_partition f ON f.openalex_id = e.openalex_id AND f.updated_date = e.first_date
+JOIN per_partition l ON l.openalex_id = e.openalex_id AND l.updated_date = e.last_date
+WHERE e.partitions >= 2 AND f.is_research <> l.is_research"""
+
+MATCH_REGISTRY_CATALOG_BY_DOI_SQL = f"""WITH
+reg AS (SELECT lower(doi) AS doi, count(*) AS registry_rows FROM registry_works GROUP BY 1),
+cat AS (SELECT {_q.CATALOG_DOI_KEY_SQL.format(col="doi")} AS doi, count(*) AS catalog_rows,
+               count(DISTINCT id) AS catalog_ids FROM catalog_works GROUP BY 1 HAVING doi IS NOT NULL)
+SELECT coalesce(reg.doi, cat.doi) AS doi, coalesce(registry_rows, 0) AS registry_rows,
+       coalesce(catalog_rows, 0) AS catalog_rows, coalesce(catalog_ids, 0) AS catalog_ids,
+       coalesce(registry_rows, 0) > 0 AND coalesce(catalog_rows, 0) > 0 AS in_both
+FROM reg FULL OUTER JOIN cat ON reg.doi = cat.doi"""
+
+RESEARCH_SHARE_BY_MEMBER_SQL = f"""WITH {_q.CATALOG_LATEST_CTE}, {_q.REGISTRY_WINNERS_CTE},
+{_q.classified_cte("latest", _q.CATALOG_DOI_KEY_SQL.format(col="doi") + " AS doi_match")}
+SELECT w.member, count(DISTINCT l.openalex_id) AS classified,
+       count(DISTINCT l.openalex_id) FILTER (WHERE l.is_research) AS research,
+       count(DISTINCT l.openalex_id) FILTER (WHERE l.is_research) / count(DISTINCT l.openalex_id) AS share
+FROM labelled l JOIN winners w ON w.doi_key = l.doi_match GROUP BY w.member"""
