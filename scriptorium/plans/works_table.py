@@ -8,7 +8,9 @@ no shuffle: every item maps to at most one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scriptorium.operators.conform import conform_to_schema
 from scriptorium.operators.normalize import normalize_records
@@ -26,19 +28,54 @@ def normalized_works(envelope_table: DataFrame, fail_on_unknown: bool = False) -
         bad = envelopes.unknown_fields(items, schema).limit(1).collect()
         if bad:
             raise envelopes.UnknownFieldsError(f"undeclared field {bad[0]['key_path']} in {bad[0]['file_name']}")
-    typed = envelopes.typed_items(items, schema).drop("file_name", "item_index")
+    # Fields the source sends as a list or as a scalar are read as JSON text
+    # and resolved here, so a scalar passes through instead of becoming null.
+    loose = T.StructType([T.StructField(f.name, T.StringType()) if f.name in LIST_OR_SCALAR else f
+                          for f in schema.fields])
+    typed = envelopes.typed_items(items, loose).drop("file_name", "item_index")
+    typed = typed.select(*[LIST_OR_SCALAR[c](F.col(f"`{c}`")).alias(c) if c in LIST_OR_SCALAR else F.col(f"`{c}`")
+                           for c in typed.columns])
     return conform_to_schema(normalize_records(typed), struct_of(WORKS_TABLE_DDL))
 
 
+def _as_list(text: Column) -> Column:
+    return F.from_json(text, T.ArrayType(T.StringType()))
+
+
+def _is_list(text: Column) -> Column:
+    return text.startswith("[")
+
+
+def first_or_scalar(text: Column) -> Column:
+    """First element of a JSON list, or the scalar itself."""
+    return F.when(_is_list(text), F.get(_as_list(text), 0)).otherwise(text)
+
+
+def joined_or_scalar(text: Column) -> Column:
+    """Distinct list values sorted and joined with commas, or the scalar itself."""
+    joined = F.array_join(F.array_sort(F.array_distinct(_as_list(text))), ",")
+    return F.when(_is_list(text), joined).otherwise(text)
+
+
+LIST_OR_SCALAR = {
+    "title": first_or_scalar,
+    "container-title": first_or_scalar,
+    "ISSN": joined_or_scalar,
+    "archive": joined_or_scalar,
+}
+
+
 def normalize_snapshot(spark: SparkSession, input_root: str, table: str, year: int, month: int,
-                       output_path: str | None = None) -> DataFrame:
+                       output_path: str | None = None, table_root: str | None = None) -> DataFrame:
     """Normalise every envelope file under ``input_root`` and replace ``table``.
 
-    With ``output_path`` the rows are also written as gzipped JSON Lines.
+    With ``output_path`` the rows are also written as gzipped JSON Lines; the
+    table is then loaded from those files rather than normalising twice.
     """
     rows = normalized_works(envelopes.read_envelope_files(spark, input_root))
     if output_path:
         write_jsonl_gzip(rows, output_path)
-    write_table(rows, table, WRITE_TRUNCATE)
+        rows = spark.read.schema(struct_of(WORKS_TABLE_DDL)).json(output_path)
+    write_table(rows, table, WRITE_TRUNCATE, table_root)
     set_table_description(spark, table, f"Crossref metadata snapshot {year:04d}-{month:02d}")
     return spark.table(table)
