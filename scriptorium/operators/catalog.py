@@ -113,9 +113,11 @@ def research_share_by_member(registry: DataFrame, catalog: DataFrame, scorer) ->
     labelled = classify_works(latest, scorer, keep=("key",)).where(F.col("key").isNotNull())
     winners = registry_winners(registry, ("member",)).select(F.col("doi").alias("key"), "member")
     matched = labelled.join(winners, "key")
+    # Latest versions are unique per id and each key has one winner, so every
+    # matched id occurs once and plain counts are distinct counts.
     out = matched.groupBy("member").agg(
-        F.count_distinct("openalex_id").alias("classified"),
-        F.count_distinct(F.when(F.col("is_research"), F.col("openalex_id"))).alias("research"),
+        F.count(F.lit(1)).alias("classified"),
+        F.count(F.when(F.col("is_research"), 1)).alias("research"),
     )
     return out.withColumn("share", F.col("research") / F.col("classified"))
 
