@@ -1,8 +1,9 @@
 """Fitting the linear scorer to resolved human labels.
 
 An unpenalised logistic regression with intercept on the ten features, fitted
-by MLlib's distributed L-BFGS: each iteration is one pass of gradient sums
-over the training rows, so rows never gather on the driver. The fitted model
+by MLlib's distributed L-BFGS and polished by Newton steps: each iteration is
+one pass of gradient (and Hessian) sums over the training rows, so rows never
+gather on the driver. The fitted model
 is returned as a ``LinearScorer`` and can be saved in the weights-table layout
 ``(term, position, weight)``.
 """
@@ -27,7 +28,59 @@ def fit_linear_scorer(rows: DataFrame, label: str = "label", max_iter: int = 100
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
         standardization=True, maxIter=max_iter, tol=tol, family="binomial",
     ).fit(assembled)
-    return LinearScorer(intercept=float(model.intercept), weights=tuple(float(w) for w in model.coefficients))
+    start = LinearScorer(intercept=float(model.intercept), weights=tuple(float(w) for w in model.coefficients))
+    return refine_newton(rows, start, label=label)
+
+
+def _newton_sums(rows: DataFrame, scorer: LinearScorer, label: str):
+    """Mean log-loss, gradient and Hessian of the log-loss at ``scorer``, in one aggregation."""
+    z = scorer.z()
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    y = F.col(label).cast("double")
+    x = [F.lit(1.0)] + [F.col(n).cast("double") for n in FEATURE_NAMES]
+    k = len(x)
+    loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - y * z
+    aggs = [F.avg(loss).alias("loss")]
+    aggs += [F.sum((p - y) * x[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(p * (F.lit(1.0) - p) * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    r = rows.agg(*aggs).first()
+    import numpy as np
+
+    g = np.array([r[f"g{i}"] for i in range(k)])
+    h = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            h[i, j] = h[j, i] = r[f"h{i}_{j}"]
+    return r["loss"], g, h
+
+
+def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", max_iter: int = 100,
+                  tol: float = 1e-15) -> LinearScorer:
+    """Newton steps with step halving from ``scorer`` until the log-loss stops falling.
+
+    Each step is one aggregation over the training rows (gradient and the
+    11 x 11 Hessian); only those sums reach the driver. On separable data,
+    where no finite optimum exists, the loss keeps falling towards zero and
+    the steps stop once it no longer improves by ``tol``.
+    """
+    import numpy as np
+
+    w = np.array([scorer.intercept, *scorer.weights])
+    loss, g, h = _newton_sums(rows, scorer, label)
+    for _ in range(max_iter):
+        step = np.linalg.lstsq(h + 1e-12 * np.eye(len(w)), g, rcond=None)[0]
+        t, improved = 1.0, False
+        while t > 1e-6:
+            cand = LinearScorer(float(w[0] - t * step[0]), tuple(float(v) for v in w[1:] - t * step[1:]))
+            c_loss, c_g, c_h = _newton_sums(rows, cand, label)
+            if c_loss < loss:
+                improved = loss - c_loss > tol * max(loss, 1e-300) or c_loss < 1e-300
+                w, loss, g, h = np.array([cand.intercept, *cand.weights]), c_loss, c_g, c_h
+                break
+            t /= 2
+        if not improved:
+            break
+    return LinearScorer(float(w[0]), tuple(float(v) for v in w[1:]))
 
 
 def weights_table(spark: SparkSession, scorer: LinearScorer) -> DataFrame:
