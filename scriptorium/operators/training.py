@@ -14,14 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.operators.classify import FEATURE_NAMES
+from scriptorium.operators.common import attach_totals
 from scriptorium.operators.scoring import LinearScorer
+from scriptorium.session import checkpoint_root
 
 
-def fit_linear_scorer(rows: DataFrame, label: str = "label", max_iter: int = 1000, tol: float = 1e-12) -> LinearScorer:
-    """Maximum-likelihood logistic weights for the ten features of ``rows``."""
+def fit_linear_scorer(rows: DataFrame, label: str = "label", max_iter: int = 100, tol: float = 1e-10) -> LinearScorer:
+    """Maximum-likelihood logistic weights for the ten features of ``rows``.
+
+    The training rows are checkpointed once, since every optimiser step reads
+    them again.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(*FEATURE_NAMES, label).checkpoint(eager=True)
+
     assembled = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features").transform(
         rows.select(*[F.col(c).cast("double").alias(c) for c in FEATURE_NAMES], F.col(label).cast("double").alias("label")))
     model = LogisticRegression(
@@ -33,19 +42,30 @@ def fit_linear_scorer(rows: DataFrame, label: str = "label", max_iter: int = 100
 
 
 def _newton_sums(rows: DataFrame, scorer: LinearScorer, label: str):
-    """Mean log-loss, gradient and Hessian of the log-loss at ``scorer``, in one aggregation."""
-    z = scorer.z()
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    y = F.col(label).cast("double")
-    x = [F.lit(1.0)] + [F.col(n).cast("double") for n in FEATURE_NAMES]
-    k = len(x)
-    loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - y * z
-    aggs = [F.avg(loss).alias("loss")]
-    aggs += [F.sum((p - y) * x[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(p * (F.lit(1.0) - p) * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = rows.agg(*aggs).first()
+    """Mean log-loss, gradient and Hessian of the log-loss at ``scorer``, in one aggregation.
+
+    The weights come in as a broadcast one-row table rather than as literals,
+    so the generated code is the same at every step and compiled once.
+    """
     import numpy as np
 
+    spark = rows.sparkSession
+    names = ["w0", *[f"w{k}" for k in range(1, len(FEATURE_NAMES) + 1)]]
+    weights = spark.createDataFrame([(scorer.intercept, *scorer.weights)], ", ".join(f"{n} double" for n in names))
+    x = [F.lit(1.0)] + [F.col(n).cast("double") for n in FEATURE_NAMES]
+    z = F.col("w0")
+    for k, n in enumerate(FEATURE_NAMES, 1):
+        z = z + F.col(f"w{k}") * F.col(n).cast("double")
+    per_row = attach_totals(rows, weights).select(*FEATURE_NAMES, F.col(label).cast("double").alias("y"), z.alias("z"))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))
+    per_row = per_row.select(*FEATURE_NAMES, (p - F.col("y")).alias("r"), (p * (F.lit(1.0) - p)).alias("v"),
+                             (F.log1p(F.exp(-F.abs("z"))) + F.greatest("z", F.lit(0.0)) - F.col("y") * F.col("z"))
+                             .alias("loss"))
+    k = len(x)
+    aggs = [F.avg("loss").alias("loss")]
+    aggs += [F.sum(F.col("r") * x[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(F.col("v") * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    r = per_row.agg(*aggs).first()
     g = np.array([r[f"g{i}"] for i in range(k)])
     h = np.zeros((k, k))
     for i in range(k):
@@ -54,14 +74,15 @@ def _newton_sums(rows: DataFrame, scorer: LinearScorer, label: str):
     return r["loss"], g, h
 
 
-def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", max_iter: int = 100,
-                  tol: float = 1e-15) -> LinearScorer:
+def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", max_iter: int = 25,
+                  tol: float = 1e-9, floor: float = 1e-16) -> LinearScorer:
     """Newton steps with step halving from ``scorer`` until the log-loss stops falling.
 
     Each step is one aggregation over the training rows (gradient and the
-    11 x 11 Hessian); only those sums reach the driver. On separable data,
-    where no finite optimum exists, the loss keeps falling towards zero and
-    the steps stop once it no longer improves by ``tol``.
+    11 x 11 Hessian); only those sums reach the driver. Steps stop when the
+    loss improves by less than ``tol`` relative, or falls below ``floor``; on
+    separable data, where no finite optimum exists, the loss keeps falling
+    towards zero until then.
     """
     import numpy as np
 
@@ -74,11 +95,11 @@ def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", m
             cand = LinearScorer(float(w[0] - t * step[0]), tuple(float(v) for v in w[1:] - t * step[1:]))
             c_loss, c_g, c_h = _newton_sums(rows, cand, label)
             if c_loss < loss:
-                improved = loss - c_loss > tol * max(loss, 1e-300) or c_loss < 1e-300
+                improved = loss - c_loss > tol * loss
                 w, loss, g, h = np.array([cand.intercept, *cand.weights]), c_loss, c_g, c_h
                 break
             t /= 2
-        if not improved:
+        if not improved or loss < floor:
             break
     return LinearScorer(float(w[0]), tuple(float(v) for v in w[1:]))
 
