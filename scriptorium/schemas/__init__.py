@@ -81,3 +81,71 @@ EXPORT_DDL = "work_id string, doi string, title string, is_research boolean, pro
 def struct_of(ddl: str) -> T.StructType:
     """``StructType`` of a DDL column list."""
     return T._parse_datatype_string(ddl)
+
+
+# Warehouse type names of a schema file, matched case-insensitively.
+SCHEMA_FILE_TYPES = {
+    "string": T.StringType(),
+    "integer": T.LongType(),
+    "int64": T.LongType(),
+    "float": T.DoubleType(),
+    "float64": T.DoubleType(),
+    "numeric": T.DecimalType(38, 9),
+    "boolean": T.BooleanType(),
+    "bool": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "datetime": T.TimestampNTZType(),
+    "bytes": T.BinaryType(),
+}
+
+
+def struct_from_fields(fields: list[dict]) -> T.StructType:
+    """``StructType`` of a schema file's field list.
+
+    Each field is ``{name, type, mode?, fields?, description?}``; ``RECORD``
+    (or ``STRUCT``) nests ``fields``, mode ``REPEATED`` makes an array, and a
+    description becomes the field's comment. Every field is nullable: the
+    files mark none ``REQUIRED``, and a ``REQUIRED`` field is read as nullable
+    too, so a load never fails on a missing value.
+    """
+    out = []
+    for f in fields:
+        kind = f["type"].lower()
+        if kind in ("record", "struct"):
+            dtype: T.DataType = struct_from_fields(f.get("fields", []))
+        elif kind in SCHEMA_FILE_TYPES:
+            dtype = SCHEMA_FILE_TYPES[kind]
+        else:
+            raise ValueError(f"unknown type {f['type']!r} of field {f['name']!r}")
+        if f.get("mode", "NULLABLE").upper() == "REPEATED":
+            dtype = T.ArrayType(dtype)
+        metadata = {"comment": f["description"]} if f.get("description") else {}
+        out.append(T.StructField(f["name"], dtype, True, metadata))
+    return T.StructType(out)
+
+
+def struct_from_schema_file(path: str) -> T.StructType:
+    """``StructType`` of a JSON schema file (a list of fields), read on the driver."""
+    import json
+
+    with open(path, encoding="utf-8") as handle:
+        return struct_from_fields(json.load(handle))
+
+
+def undeclared_fields(source: T.DataType, declared: T.DataType, prefix: str = "") -> list[str]:
+    """Dotted paths of fields in ``source`` that ``declared`` does not name, at any depth."""
+    if isinstance(source, T.ArrayType) and isinstance(declared, T.ArrayType):
+        return undeclared_fields(source.elementType, declared.elementType, prefix)
+    if isinstance(source, T.MapType) and isinstance(declared, T.MapType):
+        return undeclared_fields(source.valueType, declared.valueType, prefix)
+    if not (isinstance(source, T.StructType) and isinstance(declared, T.StructType)):
+        return []
+    known = {f.name: f.dataType for f in declared.fields}
+    out = []
+    for f in source.fields:
+        if f.name not in known:
+            out.append(prefix + f.name)
+        else:
+            out.extend(undeclared_fields(f.dataType, known[f.name], f"{prefix}{f.name}."))
+    return out
