@@ -72,35 +72,41 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 500, cut_every: int = 8) -> DataFrame:
-    """``(id, rank)``, ranks summing to 1; dangling nodes spread their rank over all nodes."""
+             max_iter: int = 500, partitions: int | None = None) -> DataFrame:
+    """``(id, rank)``, ranks summing to 1; dangling nodes spread their rank over all nodes.
+
+    Edges are hash-partitioned by source and ranks by node id with the same
+    partition count, and both are checkpointed, so each iteration shuffles
+    only the per-edge contributions (combined map-side by target). Each
+    iteration ends with one aggregate giving the total change and the next
+    dangling mass, the only values that reach the driver.
+    """
+    spark = nodes.sparkSession
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
-    e = _cut(edges.select("src", "dst").distinct())
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = _cut(edges.select("src", "dst").distinct().repartition(parts, "src"))
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    base = _cut(nodes.select("id").join(out_deg.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.coalesce(F.col("out"), F.lit(0)).alias("out")))
-    ranks = base.select("id", "out", F.lit(1.0 / n_nodes).alias("rank"))
+    base = _cut(nodes.select("id").join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+                .select("id", F.coalesce(F.col("out"), F.lit(0)).alias("out")).repartition(parts, "id"))
+    ranks = _cut(base.select("id", "out", F.lit(1.0 / n_nodes).alias("rank")))
+    dangling = ranks.where(F.col("out") == 0).count() / n_nodes
     teleport = (1.0 - damping) / n_nodes
-    for i in range(1, max_iter + 1):
-        contrib = e.join(ranks.where(F.col("out") > 0).select(F.col("id").alias("src"),
-                                                              (F.col("rank") / F.col("out")).alias("c")), "src")
-        incoming = contrib.groupBy("dst").agg(F.sum("c").alias("inflow"))
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dm"))
-        nxt = attach_totals(base.join(incoming.withColumnRenamed("dst", "id"), "id", "left"), dangling).select(
+    for _ in range(max_iter):
+        sending = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("c"))
+        incoming = e.join(sending, "src").groupBy("dst").agg(F.sum("c").alias("inflow"))
+        nxt = _cut(base.join(incoming.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", "out",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("dm") / n_nodes))
-            .alias("rank"))
-        if i % cut_every == 0:
-            nxt = _cut(nxt)
-            delta = nxt.alias("a").join(ranks.alias("b"), "id").agg(
-                F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
-            ranks = nxt
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = nxt
+            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n_nodes)))
+            .alias("rank")))
+        stats = nxt.alias("a").join(ranks.alias("b"), "id").agg(
+            F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("a.out") == 0, F.col("a.rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks, dangling = nxt, stats["dangling"]
+        if stats["delta"] < tol:
+            break
     return ranks.select("id", "rank")
 
 

@@ -2,8 +2,8 @@
 
 Intermediate tables, streaming checkpoints and lineage cuts go to the folder
 the cluster names in ``spark.checkpoint.dir``, which every executor can read.
-Only where the session names none (a local test session, say) is a local
-folder created and registered as the checkpoint folder.
+Only a local-mode session that names none (a test session, say) gets a local
+folder created and registered; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can read")
     local = tempfile.mkdtemp(prefix="scriptorium-checkpoints-")
     sc.setCheckpointDir(local)
     return local
