@@ -1,6 +1,6 @@
 """Scorers that turn the ten classifier features into a research probability.
 
-Three kinds of scorer share one contract, ``probability(features) -> Column``:
+Three kinds of scorer share one interface, ``probability(features) -> Column``:
 
 - ``LinearScorer``: a logistic model compiled into a Column expression. It
   runs inside whole-stage code generation and needs no Python at run time.

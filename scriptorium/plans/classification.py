@@ -100,7 +100,7 @@ def stratified_label_sample(spark: SparkSession, data_dir: str, fraction: float
                                        fraction=fraction, seed=seed)
 
 
-# Reference SQL (DuckDB, input tables as views under their own names).
+# Expected results stated as SQL (DuckDB, input tables as views under their own names).
 FILTER_JOURNAL_ARTICLES_SQL = f"SELECT id, type, publication_year, updated_date FROM catalog_works WHERE {_q.ELIGIBLE_SQL}"
 
 EXTRACT_WORK_FEATURES_SQL = f"SELECT {_q.FEATURES_SELECT} FROM catalog_works WHERE {_q.ELIGIBLE_SQL}"

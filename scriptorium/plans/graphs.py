@@ -20,7 +20,7 @@ def update_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.update_chain_closure(read_table(spark, data_dir, "registry_works"))
 
 
-# Reference SQL (DuckDB, input tables as views under their own names).
+# Expected results stated as SQL (DuckDB, input tables as views under their own names).
 UPDATE_CHAIN_CLOSURE_SQL = """WITH RECURSIVE
 edges AS (SELECT DISTINCT lower(doi) AS src, lower(unnest(update_to).doi) AS dst FROM registry_works),
 e AS (SELECT * FROM edges WHERE dst IS NOT NULL),

@@ -33,7 +33,7 @@ def calibrate_threshold_on_labels(spark: SparkSession, data_dir: str) -> DataFra
                                    read_table(spark, data_dir, "work_labels"), linear_scorer(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables as views under their own names).
+# Expected results stated as SQL (DuckDB, input tables as views under their own names).
 DEDUPE_CATALOG_VERSIONS_SQL = f"""WITH {_q.CATALOG_LATEST_CTE},
 c AS (SELECT id, count(*) AS versions, count(DISTINCT updated_date) AS partitions FROM catalog_works GROUP BY id)
 SELECT id, versions, partitions, updated_date AS latest_updated_date, updated AS latest_updated,

@@ -89,7 +89,7 @@ def approx_distinct_orcids_per_member(spark: SparkSession, data_dir: str) -> Dat
     return reg.approx_distinct_orcids_per_member(_registry(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables as views under their own names).
+# Expected results stated as SQL (DuckDB, input tables as views under their own names).
 DATE_PARTS_TO_DATE_SQL = "SELECT doi, " + ", ".join(
     f"{_q.date_sql(c + '.date_parts')} AS {c}" for c in DATE_COLUMNS) + " FROM registry_works"
 

@@ -1,9 +1,9 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the SQL that states what the jobs return.
 
-The reference SQL is written for DuckDB over the input tables registered as
-views under their own names. It spells each rule out in plain SQL, as an
-independent statement of the result the Spark jobs must produce; the tests
-run both and compare.
+The SQL is written for DuckDB over the input tables registered as views under
+their own names. It spells each rule out in plain SQL, as an independent
+statement of the result the Spark jobs must produce; the tests run both and
+compare.
 """
 
 from __future__ import annotations
