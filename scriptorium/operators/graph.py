@@ -59,7 +59,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = _cut(_canonical(edges))
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(e)))
-        changed = not (nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty())
+        # Both edge sets are distinct, so one outer join finds any difference.
+        both = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+        changed = not both.where(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
         e = nxt
         if not changed:
             break

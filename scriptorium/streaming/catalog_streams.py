@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scriptorium.operators.catalog import classify_works
 from scriptorium.schemas import CATALOG_WORKS_DDL, CLASSIFICATION_DDL, struct_of
-from scriptorium.sinks.tables import WRITE_TRUNCATE, table_exists, write_table
 
 LATE_DELAY = "7 days"
 
@@ -37,43 +36,47 @@ def read_classify_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(struct_of(CLASSIFICATION_DDL + ", updated_date date")).parquet(sink)
 
 
-def _upsert_by_key(keys: list[str], table: str, root: str | None = None):
-    """foreachBatch handler: replace the rows of the batch's keys in a small result table.
+def _append_changes(path: str):
+    """foreachBatch handler: append the batch's updated aggregates, tagged with the batch id.
 
-    In update mode a batch carries the full current aggregate of every key it
-    touches, so replacing by key is idempotent: a replayed batch writes the
-    same values again.
+    In update mode a batch carries the full current value of every key it
+    touches, so the current result is, per key, the row of the latest batch.
+    Appending never rewrites earlier output; a batch replayed after a restart
+    appends rows equal to the ones it wrote before, which the reader ignores.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if table_exists(spark, table):
-                kept = spark.table(table).join(batch.select(*keys), keys, "left_anti")
-                merged = kept.unionByName(batch)
-            else:
-                merged = batch
-            # One row per key (a day or a partition date): the table is small
-            # and rewritten in full; the previous version stays readable until
-            # the new one has committed.
-            write_table(merged, table, WRITE_TRUNCATE, root)
-        finally:
-            batch.unpersist()
+        batch.withColumn(BATCH_COLUMN, F.lit(epoch_id).cast("long")).write.mode("append").parquet(path)
 
     return handle
 
 
-def start_share_by_day_stream(spark: SparkSession, source: str, table: str, checkpoint: str, scorer,
-                              table_root: str | None = None) -> StreamingQuery:
-    """Per-partition classified and research counts, kept current in ``table``."""
+BATCH_COLUMN = "_batch"
+
+
+def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current value per key from an appended change log: the row of the latest batch."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
+
+
+def start_share_by_day_stream(spark: SparkSession, source: str, changes: str, checkpoint: str,
+                              scorer) -> StreamingQuery:
+    """Per-partition classified and research counts, logged to ``changes`` as they change."""
     rows = classify_works(read_catalog_stream(spark, source), scorer, keep=("updated_date",))
     counts = rows.groupBy("updated_date").agg(
         F.count(F.lit(1)).alias("classified"),
         F.count(F.when(F.col("is_research"), 1)).alias("research"),
     )
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_upsert_by_key(["updated_date"], table, table_root)).start())
+            .foreachBatch(_append_changes(changes)).start())
+
+
+def share_by_day(spark: SparkSession, changes: str) -> DataFrame:
+    """``(updated_date, classified, research)`` as of the last processed batch."""
+    return latest_values(spark, changes, ["updated_date"])
 
 
 def _utc_day(ts_col):
@@ -81,15 +84,15 @@ def _utc_day(ts_col):
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts_col) / 86400).cast("int"))
 
 
-def start_late_update_streams(spark: SparkSession, source: str, counted_table: str, totals_table: str,
-                              checkpoint: str, delay: str = LATE_DELAY,
-                              table_root: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+def start_late_update_streams(spark: SparkSession, source: str, changes: str, checkpoint: str,
+                              delay: str = LATE_DELAY) -> tuple[StreamingQuery, StreamingQuery]:
     """Two queries over one source: rows per UTC day of ``updated``, with and without the watermark.
 
     The first uses Spark's event-time watermark (``delay`` behind the greatest
     ``updated`` of earlier micro-batches) with one-day windows, so rows whose
     window has closed are dropped by the state store; the second counts every
-    row. Their difference per day is the number of dropped rows.
+    row. Their difference per day is the number of dropped rows. Each logs
+    its changes under ``changes``.
     """
     works = read_catalog_stream(spark, source)
     counted = (
@@ -100,18 +103,20 @@ def start_late_update_streams(spark: SparkSession, source: str, counted_table: s
     )
     totals = works.groupBy(_utc_day(F.col("updated")).alias("day")).agg(F.count(F.lit(1)).alias("total"))
     q1 = (counted.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counted")
-          .foreachBatch(_upsert_by_key(["day"], counted_table, table_root and f"{table_root}/counted")).start())
+          .foreachBatch(_append_changes(f"{changes}/counted")).start())
     q2 = (totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
-          .foreachBatch(_upsert_by_key(["day"], totals_table, table_root and f"{table_root}/totals")).start())
+          .foreachBatch(_append_changes(f"{changes}/totals")).start())
     return q1, q2
 
 
-def late_update_counts(spark: SparkSession, counted_table: str, totals_table: str) -> DataFrame:
-    """``(day, rows, dropped)`` from the two result tables."""
-    totals = spark.table(totals_table)
-    counted = spark.table(counted_table) if table_exists(spark, counted_table) else None
-    if counted is None:
+def late_update_counts(spark: SparkSession, changes: str) -> DataFrame:
+    """``(day, rows, dropped)`` from the two change logs."""
+    totals = latest_values(spark, f"{changes}/totals", ["day"])
+    jvm = spark.sparkContext._jvm
+    counted_path = jvm.org.apache.hadoop.fs.Path(f"{changes}/counted")
+    has_counted = counted_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(counted_path)
+    if not has_counted:
         return totals.select("day", F.lit(0).cast("long").alias("rows"), F.col("total").alias("dropped"))
-    joined = totals.join(counted, "day", "left")
+    joined = totals.join(latest_values(spark, f"{changes}/counted", ["day"]), "day", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     return joined.select("day", rows.alias("rows"), (F.col("total") - rows).alias("dropped"))

@@ -66,8 +66,8 @@ def _deliver(spark, tmp_dir, works, start):
 def test_late_update_counts_follow_the_watermark(spark, tmp_dir):
     works, parts = _works(spark)
     _deliver(spark, tmp_dir, works, lambda s: list(cs.start_late_update_streams(
-        spark, s, "late_counted_t", "late_totals_t", f"{tmp_dir}/ckpt", table_root=f"{tmp_dir}/tables")))
-    got = {r.day: (r.rows, r.dropped) for r in cs.late_update_counts(spark, "late_counted_t", "late_totals_t").collect()}
+        spark, s, f"{tmp_dir}/changes", f"{tmp_dir}/ckpt")))
+    got = {r.day: (r.rows, r.dropped) for r in cs.late_update_counts(spark, f"{tmp_dir}/changes").collect()}
     expected = _expected_late(parts)
     assert got == expected
     assert sum(d for _, d in expected.values()) > 0
