@@ -41,23 +41,31 @@ OVERRIDE_ISSUE_PATTERN = "sup|meet"
 RESEARCH_THRESHOLD = 0.5
 
 
-def eligible(
+def eligibility_conditions(
     source_type: str = ELIGIBLE_SOURCE_TYPE,
     types: Sequence[str] = ELIGIBLE_TYPES,
     min_year: int = MIN_PUBLICATION_YEAR,
 ) -> Column:
-    """Eligibility predicate; case-sensitive, and null anywhere rejects."""
-    return F.coalesce(
+    """The eligibility conjunction; null when any input on the way is null."""
+    return (
         (F.col("primary_location.source.type") == source_type)
         & F.col("type").isin(*types)
-        & (F.col("publication_year") >= min_year),
-        F.lit(False),
+        & (F.col("publication_year") >= min_year)
     )
 
 
+def eligible(**criteria) -> Column:
+    """Eligibility as a boolean column; case-sensitive, and null anywhere gives false."""
+    return F.coalesce(eligibility_conditions(**criteria), F.lit(False))
+
+
 def filter_journal_articles(works: DataFrame, **criteria) -> DataFrame:
-    """Keep catalogue works from a journal source, of an eligible type and year."""
-    return works.where(eligible(**criteria))
+    """Keep catalogue works from a journal source, of an eligible type and year.
+
+    The bare conjunction is used so each comparison reaches the Parquet scan
+    as a pushed filter; a filter drops rows whose condition is null anyway.
+    """
+    return works.where(eligibility_conditions(**criteria))
 
 
 def _flag(condition: Column) -> Column:
