@@ -27,11 +27,13 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        # Spark's nested structs (a Row is a tuple, so this comes first) compare like DuckDB's.
+        return _norm(v.asDict(recursive=False), digits)
+    if isinstance(v, dict):
+        # Maps, and DuckDB's structs, arrive as dicts: compare them as sets of named entries.
+        return tuple(sorted(((k, _norm(x, digits)) for k, x in v.items()), key=lambda kv: str(kv[0])))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
 
