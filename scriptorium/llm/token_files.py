@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ _BLOCKS_ARROW = pa.schema([
     ("width", pa.int32()), ("ids", pa.binary()), ("low_bits", pa.int32()), ("low", pa.binary()),
     ("high", pa.binary()), ("samples", pa.binary())])
 _SPACED = re.compile(r"[^ \t\n\r]+")
+# Python splits words at these control characters, tokenizers don't.
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
 @dataclass
@@ -81,24 +83,62 @@ class WordEncoder:
     """Token ids of whole texts from the ids of their space-separated pieces.
 
     For tokenizers that never merge across white space, which drop it, a text's ids
-    are those of its pieces in order. Pieces repeat, so each is encoded once and
-    kept; the memory is emptied when it holds ``most`` pieces.
+    are those of its pieces in order, and a full stop or comma after a letter stands
+    alone. Pieces repeat, so each is encoded once and kept; the memory is emptied when
+    it holds ``most`` pieces.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
-        self.tokenizer, self.most, self.known = _tokenizer(path), most, {}
-
-    def encode(self, texts: list[str], dtype: np.dtype) -> list[bytes]:
-        pieces = [_SPACED.findall(t) for t in texts]
+    def __init__(self, path: str, dtype: str, most: int = 1_200_000):
+        self.tokenizer, self.dtype, self.most, self.known = _tokenizer(path), dtype, most, {}
+        # Vocabularies that mark word ends tell where each of many words encoded together ends.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.word_ends = None
+        if suffix:
+            self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.word_ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _learn(self, pieces: set[str]) -> None:
+        ended = {p: p[:-1] for p in pieces if p[-1] in ".," and p[-2:-1].isalpha() and p[-2].isascii()}
+        known = self.known
+        todo = {p for p in (".", ",", *ended.values()) if p not in known}
+        todo.update(p for p in pieces if p not in ended)
+        words = [p for p in todo if self.word_ends is not None and p.isalpha() and p.lower().isalpha()]
+        for i in range(0, len(words), 20_000):
+            part = words[i:i + 20_000]
+            lines = [" ".join(part[k:k + 100]) for k in range(0, len(part), 100)]
+            flat = self._ids(lines)
+            ends = np.flatnonzero(self.word_ends[flat]) + 1
+            self._keep(part, flat, [0, *ends.tolist()])
+        other = list(todo.difference(words))
+        for i in range(0, len(other), 20_000):
+            part = other[i:i + 20_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._keep(part, np.fromiter(chain.from_iterable(found), self.dtype), np.cumsum([0, *map(len, found)]).tolist())
+        self.known.update((p, self.known[base] + self.known[p[-1]]) for p, base in ended.items())
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in found), self.dtype)
+
+    def _keep(self, pieces: list[str], flat: np.ndarray, at: list[int]) -> None:
+        if len(at) != len(pieces) + 1:
+            raise ValueError("the tokenizer's word ends don't match its words")
+        width, ids = flat.itemsize, flat.tobytes()
+        self.known.update((p, ids[a * width:b * width]) for p, (a, b) in zip(pieces, pairwise(at)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        pieces = [_SPACED.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
         if len(self.known) > self.most:
             self.known = {}
         known = self.known
-        new = list({p for row in pieces for p in row if p not in known})
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for piece, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = np.array(ids.ids, dtype).tobytes()
-        return [b"".join([known[p] for p in row]) for row in pieces]
+        self._learn({p for p in set(chain.from_iterable(pieces)) if p not in known})
+        return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+
+
+@cache
+def _encoder(path: str, dtype: str) -> WordEncoder:
+    """One encoder per Python worker, which keeps what it has learned from one task to the next."""
+    return WordEncoder(path, dtype)
 
 
 def _block(block: int, rows: list[tuple[int | None, bytes]], width: int) -> pa.RecordBatch:
@@ -124,16 +164,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     ordered = ordered.repartitionByRange("key", "hash").sortWithinPartitions("key", "hash")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
-        width = 2 if max(end_id, encoder.tokenizer.get_vocab_size()) < 1 << 16 else 4
-        dtype = np.dtype(f"<u{width}")
-        end = np.array([end_id], dtype).tobytes()
+        width = 2 if max(end_id, _tokenizer(tokenizer).get_vocab_size()) < 1 << 16 else 4
+        encoder = _encoder(tokenizer, f"<u{width}")
+        end = end_id.to_bytes(width, "little")
         # Partitions are in key order, so partition and sequence number order the blocks.
         block, rows, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                ids = encoder.encode(part.column("text").to_pylist(), dtype)
+                ids = encoder.encode(part.column("text").to_pylist())
                 for k, own in zip(part.column("key").to_pylist(), ids):
                     rows.append((k, own + end))
                     size += len(own) + width
