@@ -30,8 +30,8 @@ def parts_to_date(parts: Column) -> Column:
     day = F.when(n >= 3, _part_number(F.get(parts, 2))).otherwise(F.lit(1))
     well_formed = (
         n.between(1, 3)
-        & year.rlike(r"^[0-9]{4}$")
-        & F.forall(parts, lambda x: x.isNotNull() & x.rlike(r"^[0-9]+$"))
+        & year.rlike(r"^[0-9]{4}\z")
+        & F.forall(parts, lambda x: x.isNotNull() & x.rlike(r"^[0-9]+\z"))
     )
     text = F.format_string("%s-%02d-%02d", year, month, day)
     valid_year = year != F.lit("0000")

@@ -73,7 +73,7 @@ def _flag(condition: Column) -> Column:
 
 
 def _count(col: Column) -> Column:
-    return F.coalesce(F.size(col), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(col), F.lit(0)).cast("long")
 
 
 def feature_columns() -> dict[str, Column]:

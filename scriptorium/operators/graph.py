@@ -108,8 +108,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ).first()
         ranks, dangling = nxt, stats["dangling"]
         if stats["delta"] < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 
 def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

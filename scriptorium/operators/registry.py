@@ -30,7 +30,7 @@ def explode_authors(registry: DataFrame) -> DataFrame:
         F.col("a.given").alias("given"),
         F.col("a.family").alias("family"),
         F.col("a.sequence").alias("sequence"),
-        F.coalesce(F.size("a.affiliation"), F.lit(0)).cast("int").alias("affiliations"),
+        F.coalesce(F.array_size("a.affiliation"), F.lit(0)).cast("int").alias("affiliations"),
     )
 
 
@@ -135,11 +135,14 @@ def reference_doi_resolution(registry: DataFrame) -> DataFrame:
     w = registry_winners(registry, ("member", "reference"))
     refs = w.select("member", F.explode("reference").alias("r")).select(
         "member", F.lower(F.col("r.doi")).alias("cited"))
-    refs = _with_found(refs, "cited", registry, "resolved")
-    per_member = refs.groupBy("member").agg(
-        F.count(F.lit(1)).alias("references"),
-        F.count("cited").alias("with_doi"),
-        F.count(F.when(F.col("resolved"), 1)).alias("resolved"),
+    # Counted first, so that a much-cited DOI is one row per member; references without one stay out of the join.
+    refs = refs.groupBy("member", "cited").agg(F.count(F.lit(1)).alias("n"))
+    named = _with_found(refs.where(F.col("cited").isNotNull()), "cited", registry, "resolved")
+    rest = refs.where(F.col("cited").isNull()).withColumn("resolved", F.lit(False))
+    per_member = named.unionByName(rest).groupBy("member").agg(
+        F.sum("n").alias("references"),
+        F.sum(F.when(F.col("cited").isNotNull(), F.col("n")).otherwise(0)).alias("with_doi"),
+        F.sum(F.when(F.col("resolved"), F.col("n")).otherwise(0)).alias("resolved"),
     )
     members = w.select("member").distinct()
     out = members.join(per_member, "member", "left").select(
@@ -202,7 +205,7 @@ def funder_award_counts(registry: DataFrame) -> DataFrame:
     works = f.select("funder", "doi").distinct().groupBy("funder").agg(F.count(F.lit(1)).alias("works"))
     awards = (
         f.select("funder", F.explode("award").alias("award"))
-        .select("funder", F.trim(F.col("award")).alias("award"))
+        .select("funder", F.regexp_replace("award", r"(?U)^\s+|\s+$", "").alias("award"))
         .where(F.length("award") > 0)
         .distinct()
         .groupBy("funder")
@@ -230,29 +233,18 @@ def license_embargo_summary(registry: DataFrame) -> DataFrame:
     return stats.join(works, "url").select("url", "licences", "works", "min_delay", "max_delay", "mean_delay")
 
 
-def approx_distinct_orcids_per_member(registry: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct author identifiers per member, exact up to 100.
+def approx_distinct_orcids_per_member(registry: DataFrame, log_entries: int = 13) -> DataFrame:
+    """Estimated distinct author identifiers per member.
 
-    HyperLogLog++ with a 1% relative standard deviation keeps the error far
-    inside 5%; Spark's implementation counts small cardinalities exactly
-    through its sparse/linear-counting range. Members whose estimate is at
-    most ``exact_up_to`` are recounted exactly from distinct pairs so the
-    small-count guarantee does not depend on the sketch.
+    A theta sketch keeps the ``2 ** log_entries`` smallest hashes: it counts exactly
+    while a member has fewer identifiers, and has a standard error of about 1%
+    beyond. Sketches are combined before the shuffle.
     """
-    exact_up_to = 100
     w = registry_winners(registry, ("member", "author"))
     ids = (
         w.select("member", F.explode("author").alias("a"))
         .select("member", fold_identifier(F.col("a.orcid")).alias("orcid"))
         .where(F.col("orcid").isNotNull())
     )
-    sketch = ids.groupBy("member").agg(F.approx_count_distinct("orcid", rsd).alias("estimate"))
-    small = sketch.where(F.col("estimate") <= exact_up_to * 1.1).select("member")
-    exact = (
-        ids.join(small, "member", "left_semi")
-        .distinct()
-        .groupBy("member")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = sketch.join(exact, "member", "left")
-    return out.select("member", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("orcids"))
+    sketch = F.call_function("theta_sketch_agg", F.col("orcid"), F.lit(log_entries))
+    return ids.groupBy("member").agg(F.call_function("theta_sketch_estimate", sketch).cast("double").alias("orcids"))

@@ -101,6 +101,8 @@ def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", m
             t /= 2
         if not improved or loss < floor:
             break
+    else:
+        raise RuntimeError(f"training did not converge in {max_iter} steps")
     return LinearScorer(float(w[0]), tuple(float(v) for v in w[1:]))
 
 

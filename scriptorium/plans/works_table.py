@@ -14,15 +14,22 @@ from pyspark.sql import types as T
 
 from scriptorium.operators.conform import conform_to_schema
 from scriptorium.operators.normalize import normalize_records
-from scriptorium.schemas import REGISTRY_ITEM_DDL, WORKS_TABLE_DDL, struct_of
+from scriptorium.schemas import WORKS_TABLE_DDL, struct_of, works_item_schema
 from scriptorium.sinks.files import write_jsonl_gzip
 from scriptorium.sinks.tables import WRITE_TRUNCATE, set_table_description, write_table
 from scriptorium.sources import envelopes
 
 
 def normalized_works(envelope_table: DataFrame, fail_on_unknown: bool = False) -> DataFrame:
-    """Rows of the works table from an envelope table ``(file_name, content)``."""
-    schema = struct_of(REGISTRY_ITEM_DDL)
+    """Rows of the works table from an envelope table ``(file_name, content)``.
+
+    An unreadable envelope is an error, and so is a field that the works table does
+    not know when ``fail_on_unknown`` is set; both are found before anything is written.
+    """
+    schema = works_item_schema()
+    unreadable = envelopes.validate_envelopes(envelope_table).where(~F.coalesce("readable", F.lit(False))).select("file_name").first()
+    if unreadable:
+        raise envelopes.UnreadableEnvelopeError(f"{unreadable.file_name} is not one JSON object with a list of items")
     items = envelopes.envelope_items(envelope_table)
     if fail_on_unknown:
         bad = envelopes.unknown_fields(items, schema).limit(1).collect()
@@ -66,13 +73,22 @@ LIST_OR_SCALAR = {
 
 
 def normalize_snapshot(spark: SparkSession, input_root: str, table: str, year: int, month: int,
-                       output_path: str | None = None, table_root: str | None = None) -> DataFrame:
+                       output_path: str | None = None, table_root: str | None = None,
+                       quarantine_path: str | None = None, ignore_unknown_values: bool = True) -> DataFrame:
     """Normalise every envelope file under ``input_root`` and replace ``table``.
 
     With ``output_path`` the rows are also written as gzipped JSON Lines; the
     table is then loaded from those files rather than normalising twice.
+    Unreadable envelopes go to ``quarantine_path`` as ``(file_name, content)``;
+    without one they fail the load. ``ignore_unknown_values=False`` rejects fields
+    that the works table does not declare.
     """
-    rows = normalized_works(envelopes.read_envelope_files(spark, input_root))
+    files = envelopes.read_envelope_files(spark, input_root)
+    if quarantine_path:
+        readable = envelopes.is_readable(F.col("content"))
+        files.where(~readable).write.parquet(quarantine_path)
+        files = files.where(readable)
+    rows = normalized_works(files, fail_on_unknown=not ignore_unknown_values)
     if output_path:
         write_jsonl_gzip(rows, output_path)
         rows = spark.read.schema(struct_of(WORKS_TABLE_DDL)).json(output_path)

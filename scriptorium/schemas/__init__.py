@@ -149,3 +149,35 @@ def undeclared_fields(source: T.DataType, declared: T.DataType, prefix: str = ""
         else:
             out.extend(undeclared_fields(f.dataType, known[f.name], f"{prefix}{f.name}."))
     return out
+
+
+# Keys that the source writes in upper case.
+_UPPER_KEYS = ("doi", "url", "isbn", "orcid", "issn")
+
+
+def works_item_schema() -> T.StructType:
+    """A registry work under the source's keys, with every field that the works table holds.
+
+    Derived from the table: names go back to the source's spelling and dates to their
+    parts. Fields that the item schema above declares keep its types.
+    """
+    def source(dtype: T.DataType) -> T.DataType:
+        if isinstance(dtype, T.DateType):
+            return struct_of(f"d {_DATE}").fields[0].dataType
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(source(dtype.elementType))
+        if isinstance(dtype, T.StructType):
+            return T.StructType([T.StructField(
+                f.name.upper() if f.name in _UPPER_KEYS else f.name.replace("_", "-"), source(f.dataType)) for f in dtype.fields])
+        return dtype
+
+    def merged(known: T.DataType, more: T.DataType) -> T.DataType:
+        if isinstance(known, T.ArrayType) and isinstance(more, T.ArrayType):
+            return T.ArrayType(merged(known.elementType, more.elementType))
+        if isinstance(known, T.StructType) and isinstance(more, T.StructType):
+            other = {f.name: f.dataType for f in more.fields}
+            own = [T.StructField(f.name, merged(f.dataType, other.pop(f.name, f.dataType))) for f in known.fields]
+            return T.StructType(own + [T.StructField(n, t) for n, t in other.items()])
+        return known
+
+    return merged(struct_of(REGISTRY_ITEM_DDL), source(struct_of(WORKS_TABLE_DDL)))

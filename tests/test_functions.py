@@ -110,3 +110,10 @@ def test_json_single_value_and_object(spark):
     obj = _eval(spark, [(x,) for x in lines], "l string", is_json_object(F.col("l")))
     assert single == [True, True, False, False, False, True, True, True, True, True, False, False, False, False, False]
     assert obj == [True, True] + [False] * 13
+
+
+def test_dates_with_a_trailing_line_break_are_invalid(spark):
+    from scriptorium.functions.dates import parts_to_date
+
+    df = spark.createDataFrame([(["2020", "5\n"],), (["2020\n"],), (["2020", "5"],)], "p array<string>")
+    assert [r[0] is None for r in df.select(parts_to_date(F.col("p"))).collect()] == [True, True, False]
