@@ -74,8 +74,8 @@ def _newton_sums(rows: DataFrame, scorer: LinearScorer, label: str):
     return r["loss"], g, h
 
 
-def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", max_iter: int = 25,
-                  tol: float = 1e-9, floor: float = 1e-16) -> LinearScorer:
+def refine_newton(rows: DataFrame, scorer: LinearScorer, label: str = "label", max_iter: int = 60,
+                  tol: float = 1e-9, floor: float = 1e-13) -> LinearScorer:
     """Newton steps with step halving from ``scorer`` until the log-loss stops falling.
 
     Each step is one aggregation over the training rows (gradient and the
