@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.doi import catalog_doi_key, registry_doi_key
-from scriptorium.operators.classify import classify_features, work_features
+from scriptorium.operators.classify import classify_features, eligible, feature_rows, work_features
 from scriptorium.operators.common import attach_totals
 from scriptorium.operators.scoring import score_features
-from scriptorium.operators.versions import latest_versions, registry_winners
+from scriptorium.operators.versions import catalog_latest, registry_winners
 
 
 def classify_works(works: DataFrame, scorer, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -19,6 +19,18 @@ def classify_works(works: DataFrame, scorer, keep: tuple[str, ...] = ()) -> Data
     return classify_features(scored, F.col("p"), keep=keep)
 
 
+def classify_latest(works: DataFrame, scorer, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``classify_works`` over each id's latest version.
+
+    Features and eligibility are derived before the latest version is picked, so
+    the shuffle carries a narrow row per version rather than whole records.
+    """
+    rows = feature_rows(works.withColumn("eligible", eligible()), keep=("eligible", "updated_date", "updated", *keep))
+    payload = [c for c in rows.columns if c not in ("updated_date", "updated")]
+    latest = catalog_latest(rows, payload, key="openalex_id").where("eligible")
+    return classify_features(score_features(latest, scorer), F.col("p"), keep=keep)
+
+
 def raw_scores(works: DataFrame, scorer) -> DataFrame:
     """``(openalex_id, z, p)`` before any override, for the linear scorer."""
     feats = work_features(works)
@@ -49,8 +61,7 @@ def page_count_distribution(works: DataFrame) -> DataFrame:
 
 def research_share_by_year_type(works: DataFrame, scorer) -> DataFrame:
     """Research share per publication year and type over each id's latest version."""
-    latest = latest_versions(works)
-    labelled = classify_works(latest, scorer, keep=("publication_year", "type"))
+    labelled = classify_latest(works, scorer, keep=("publication_year", "type"))
     return labelled.groupBy("publication_year", "type").agg(
         F.count(F.lit(1)).alias("works"),
         F.count(F.when(F.col("is_research"), 1)).alias("research"),
@@ -109,8 +120,8 @@ def research_share_by_member(registry: DataFrame, catalog: DataFrame, scorer) ->
     """Per registry member: matched catalogue works classified, and how many are research."""
     # The classifier's doi has its prefix stripped by character set; matching
     # uses the raw doi, so its match key is carried alongside.
-    latest = latest_versions(catalog).withColumn("key", catalog_doi_key(F.col("doi")))
-    labelled = classify_works(latest, scorer, keep=("key",)).where(F.col("key").isNotNull())
+    keyed = catalog.withColumn("key", catalog_doi_key(F.col("doi")))
+    labelled = classify_latest(keyed, scorer, keep=("key",)).where(F.col("key").isNotNull())
     winners = registry_winners(registry, ("member",)).select(F.col("doi").alias("key"), "member")
     matched = labelled.join(winners, "key")
     # Latest versions are unique per id and each key has one winner, so every
@@ -148,9 +159,7 @@ def stratified_label_sample(works: DataFrame, labels: DataFrame, fraction: float
     probability in every type. Because the draw depends only on the id and
     the seed, the sample does not change with partitioning or retries.
     """
-    from scriptorium.operators.classify import filter_journal_articles
-
-    latest = filter_journal_articles(latest_versions(works).select("id", "type", "primary_location", "publication_year"))
+    latest = catalog_latest(works.withColumn("eligible", eligible()), ("type", "eligible")).where("eligible")
     population = latest.join(labels.select(F.col("work_id").alias("id")).distinct(), "id", "left_anti")
     # 63 hash bits read as a fraction of 2^63: uniform on [0, 1).
     u = F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(2**63 - 1)) / F.lit(float(2**63))

@@ -93,14 +93,19 @@ def feature_columns() -> dict[str, Column]:
 
 
 def work_features(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Features and override inputs of eligible works.
+    """Features and override inputs of eligible works, with the columns of ``feature_rows``."""
+    return feature_rows(filter_journal_articles(works), keep)
+
+
+def feature_rows(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Features and override inputs of every work, eligible or not.
 
     Returns ``openalex_id``, ``doi`` (prefix stripped), the ten features,
     ``issue`` and ``is_paratext`` (false when null), followed by any ``keep``
     columns of the input.
     """
     feats = feature_columns()
-    return filter_journal_articles(works).select(
+    return works.select(
         F.col("id").alias("openalex_id"),
         strip_doi_prefix(F.col("doi")).alias("doi"),
         *[feats[name].alias(name) for name in FEATURE_NAMES],

@@ -39,10 +39,19 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges)
-    m = d.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-    return _canonical(d.join(m, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("m").alias("dst")))
+    """Links every larger neighbour of a node to the smallest one, from canonical edges.
+
+    The smallest node of a giant component gathers most edges. Nodes on more than one
+    in 500 edges, of which there are fewer than 1,000, are joined by broadcast, so
+    their edges stay spread over the tasks.
+    """
+    many = edges.count() // 500
+    m = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("degree")).select(
+        "src", F.least("src", "m").alias("m"), "degree")
+    up = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    hubs = F.broadcast(m.where(F.col("degree") > many))
+    others = up.join(hubs, "src", "left_anti").join(m.where(F.col("degree") <= many), "src")
+    return _canonical(up.join(hubs, "src").unionByName(others).select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

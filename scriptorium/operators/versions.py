@@ -58,18 +58,19 @@ def dedupe_registry_works(registry: DataFrame) -> DataFrame:
     )
 
 
-def catalog_latest(catalog: DataFrame, payload: Sequence[str] | None = None) -> DataFrame:
-    """One row per catalogue id: its latest version.
+def catalog_latest(catalog: DataFrame, payload: Sequence[str] | None = None, key: str = "id") -> DataFrame:
+    """One row per catalogue id, held in column ``key``: its latest version.
 
     Latest means the greatest ``updated_date``, then the greatest ``updated``.
-    Returns ``id``, ``versions`` and the ``payload`` columns of that version
-    (every column by default).
+    Returns ``key``, ``versions`` and the ``payload`` columns of that version
+    (every column by default). Only the payload is shuffled, so callers should
+    derive what they need first and name no wide columns.
     """
     if payload is None:
-        payload = [c for c in catalog.columns if c != "id"]
-    payload = [c for c in payload if c != "id"]
+        payload = catalog.columns
+    payload = [c for c in payload if c != key]
     order = F.struct(F.col("updated_date"), F.col("updated"))
-    return _winner(F.col("id"), "id", catalog, order, payload)
+    return _winner(F.col(key), key, catalog, order, payload)
 
 
 def latest_versions(catalog: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_with_a_dominant_hub(spark):
+    leaves = [f"n{i:04d}" for i in range(1, 1500)]
+    edges = [(x, "n0000") for x in leaves] + [("p1", "p2"), ("p2", "p3"), ("p3", leaves[7]), ("q2", "q1")]
+    nodes = ["n0000", *leaves, "p1", "p2", "p3", "q1", "q2", "z"]
+    got = {r.id: r.component for r in connected_components(*_graph(spark, nodes, edges)).collect()}
+    assert got == {x: x if x == "z" else "q1" if x[0] == "q" else "n0000" for x in nodes}
+
+
 def test_pagerank_matches_power_iteration(spark):
     nodes, edges = _random_graph(2, n=25, m=40)
     edges = sorted({(a, b) for a, b in edges if a != b})

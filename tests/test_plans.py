@@ -38,6 +38,13 @@ def test_version_resolution_aggregates_partially_before_the_shuffle(spark, sf001
     assert "Aggregate" in before_shuffle
 
 
+def test_annotation_sample_reads_no_wide_columns(spark, sf001):
+    from scriptorium.plans.classification import stratified_label_sample
+
+    plan = _plan(stratified_label_sample(spark, sf001))
+    assert "abstract_inverted_index" not in plan and "referenced_works" not in plan and "title" not in plan
+
+
 def test_normalisation_has_no_shuffle(spark, sf001):
     from scriptorium.plans.raw_inputs import normalize_work_records
 
