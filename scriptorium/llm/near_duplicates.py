@@ -196,7 +196,8 @@ def _shingle_table(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = docs.where(F.length(text) > 0).select(text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
-    texts = rows.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    # Copies are merged before the join, so a large group of them never meets in one task.
+    texts = rows.dropDuplicates(["node"]).join(nodes, "node", "left_semi")
     return stored(texts.select("node", F.arrow_udf(hashed, "binary")("text").alias("shingles")), "shingles")
 
 
