@@ -49,3 +49,15 @@ def test_normalisation_has_no_shuffle(spark, sf001):
     from scriptorium.plans.raw_inputs import normalize_work_records
 
     assert "Exchange" not in _plan(normalize_work_records(spark, sf001))
+
+
+def test_csv_load_without_skipped_rows_moves_no_records(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from scriptorium.sources.loads import LoadSpec, read_files
+
+    (tmp_path / "a.csv").write_text("1,x\n2,y\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    rows = read_files(spark, f"{tmp_path}/*.csv", LoadSpec("csv", schema))
+    assert "Exchange" not in _plan(rows) and "Join" not in _plan(rows)
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "x"), (2, "y")]
