@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,25 @@ ORDER, DECAY, PIECE, FLOOR = 4, 0.5, 32, 0.25
 # Digits and signs commonly written for letters.
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_SENTENCE_END = re.compile(r"[.!?]+\s|\n")
-_SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_][ \t]){3,}[^\W\d_](?!\S)")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
+_SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_][ \t]){3,}[^\W\d_](?!\w)")
 
 
 def letters(token: str) -> str:
     """A lower-cased token's letters after a start mark; look-alike signs count as letters if real ones are there."""
+    if token.isalpha():
+        return "^" + token
     plain = _NOT_LETTERS.sub("", token)
     if plain and len(plain) < len(token):
         plain = _NOT_LETTERS.sub("", token.translate(_LOOKALIKES))
     return "^" + plain if plain else ""
 
 
+def spaced_out(text: str) -> list[str]:
+    """Words written with a space after each letter, joined again."""
+    return [m[0].replace(" ", "").replace("\t", "") for m in _SPACED_OUT.finditer(text)]
+
+
 def _matrix(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of words, one column per piece of at most 32 letters, and the word each piece belongs to."""
     pieces, owner = [], []
@@ -55,13 +63,16 @@ def _letter_bits(codes: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=0)
 
 
-def subsequence_kernel(landmark: str, codes: np.ndarray) -> np.ndarray:
-    """Gap-weighted count of common subsequences of ``ORDER`` letters, against each column of code points."""
+def subsequence_kernel(landmark: str | np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Gap-weighted count of common subsequences of ``ORDER`` letters, against each column of code points.
+
+    ``landmark`` is one word for all columns, or an array of code points with a column for each.
+    """
     length, n = codes.shape
     prefix = [np.ones((length + 1, n), np.float32)] + [np.zeros((length + 1, n), np.float32) for _ in range(ORDER - 1)]
     total = np.zeros(n, np.float32)
-    for letter in landmark:
-        same = codes == ord(letter)
+    for letter in map(ord, landmark) if isinstance(landmark, str) else landmark:
+        same = codes == letter
         total += DECAY**2 * (same * prefix[ORDER - 1][:-1]).sum(axis=0)
         for i in range(ORDER - 1, 0, -1):
             running = np.zeros(n, np.float32)
@@ -95,8 +106,9 @@ class SentenceFeatures:
     def __init__(self, landmarks: list[str], most: int = 400_000):
         self.landmarks, self.most = landmarks, most
         codes, _ = _matrix(landmarks) if landmarks else (np.zeros((PIECE, 0), np.uint32), None)
-        self.bits = _letter_bits(codes)
-        self.own = [subsequence_kernel(z, codes[:, i:i + 1])[0] for i, z in enumerate(landmarks)]
+        # The places after a shorter landmark hold a number that no letter has.
+        self.codes = np.where(codes > 0, codes, np.uint32(0xFFFFFFFF))[:max(map(len, landmarks), default=0)]
+        self.bits, self.own = _letter_bits(codes), subsequence_kernel(self.codes, codes)
         self.seen: set[str] = set()
         self.hot: dict[str, np.ndarray] = {}
 
@@ -106,39 +118,45 @@ class SentenceFeatures:
         plain = [letters(t) for t in new]
         for i in range(0, len(new), 50_000):
             codes, owner = _matrix(plain[i:i + 50_000])
-            bits = _letter_bits(codes)
-            for k, z in enumerate(self.landmarks):
-                near = np.flatnonzero((bits & self.bits[k]) == self.bits[k])
-                if len(near):
-                    values = subsequence_kernel(z, codes[:, near]) / self.own[k]
-                    for at in np.flatnonzero(values >= FLOOR):
-                        row = self.hot.setdefault(new[i + owner[near[at]]], np.zeros(len(self.landmarks)))
-                        row[k] = max(row[k], min(values[at], 1.0))
+            bits, lengths = _letter_bits(codes), np.count_nonzero(codes, axis=0)
+            near = [np.flatnonzero((bits & b) == b) for b in self.bits]
+            mark, column = np.repeat(np.arange(len(near)), [len(n) for n in near]), np.concatenate([*near, owner[:0]])
+            # Shortest words first, so that the kernel skips the empty places of each part.
+            order = np.argsort(lengths[column], kind="stable")
+            for part in np.split(order, range(8192, len(order), 8192)):
+                if len(part):
+                    k, at = mark[part], column[part]
+                    values = subsequence_kernel(self.codes[:, k], codes[:lengths[at[-1]]][:, at]) / self.own[k]
+                    for x in np.flatnonzero(values >= FLOOR):
+                        row = self.hot.setdefault(new[i + owner[at[x]]], np.zeros(len(self.landmarks)))
+                        row[k[x]] = max(row[k[x]], min(values[x], 1.0))
 
     def sentences(self, texts: list[str]) -> list[np.ndarray]:
-        """For each text, a row for each sentence with any value above 0."""
+        """For each text, the distinct words' rows of its sentences with any value above 0."""
         if len(self.seen) > self.most:
             self.seen, self.hot = set(), {}
         lowered = [t.lower() for t in texts]
-        tokens = []
-        for text in lowered:
-            own = set(text.split())
-            own.update(m[0].replace(" ", "").replace("\t", "") for m in _SPACED_OUT.finditer(text))
-            tokens.append(own)
-        self.learn(set().union(*tokens) if tokens else set())
+        spaced = [spaced_out(text) for text in lowered]
+        tokens = [set(text.split()).union(more) for text, more in zip(lowered, spaced)]
+        self.learn(set().union(*tokens))
         out = []
-        for text, own in zip(lowered, tokens):
-            rows = []
-            if not self.hot.keys().isdisjoint(own):
-                for sentence in _SENTENCE_END.split(text):
-                    words = sentence.split() + [m[0].replace(" ", "").replace("\t", "") for m in _SPACED_OUT.finditer(sentence)]
-                    found = [self.hot[w] for w in words if w in self.hot]
-                    if found:
-                        rows.append(np.max(found, axis=0))
+        for text, own, more in zip(lowered, tokens, spaced):
+            hot = self.hot.keys() & own
+            if len(hot) < 2:  # the sentences need not be told apart
+                rows = [self.hot[w] for w in hot]
+            else:
+                found = (hot.intersection(s.split() + (spaced_out(s) if more else [])) for s in _SENTENCE_END.split(text))
+                rows = [np.max([self.hot[w] for w in words], axis=0) for words in found if words]
             out.append(np.array(rows).reshape(-1, len(self.landmarks)))
         return out
 
 
+@lru_cache(2)
+def _features(landmarks: tuple[str, ...]) -> SentenceFeatures:
+    """One set of kernel values per Python worker, which keeps the words it has seen from one task to the next."""
+    return SentenceFeatures(list(landmarks))
+
+
 def _training_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int) -> DataFrame:
     """``(toxic, text)`` of about ``most`` labelled documents, with one for each group of near copies."""
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
@@ -216,7 +234,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return ToxicityModel([], offset=math.log((share + 1e-6) / (1 - share + 1e-6)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernel = SentenceFeatures(landmarks)
+        kernel = _features(tuple(landmarks))
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
@@ -225,8 +243,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 yield pa.RecordBatch.from_arrays([part.column("toxic").cast(pa.int32()), pa.array(
                     [b.tolist() for b in best], pa.list_(pa.float64()))], names=["toxic", "values"])
 
-    found = rows.mapInArrow(features, "toxic int, values array<double>").orderBy("toxic", "values").toPandas()
-    x, y = np.array(found["values"].tolist()), np.where(found["toxic"] > 0, 1.0, -1.0)
+    # Sorted here, since a distributed sort of these few rows would compute them twice.
+    found = sorted((r.toxic, r.values) for r in rows.mapInArrow(features, "toxic int, values array<double>").collect())
+    x, y = np.array([v for _, v in found]), np.array([1.0 if toxic > 0 else -1.0 for toxic, _ in found])
     own, _ = _matrix(landmarks)
     kernel = np.array([subsequence_kernel(z, own) for z in landmarks], float)
     scale = np.sqrt(np.diag(kernel))
@@ -251,7 +270,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column; null and empty texts score as a text without any insult."""
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = SentenceFeatures(model.landmarks)
+        kernel = _features(tuple(model.landmarks))
         for texts in batches:
             out = []
             for i in range(0, len(texts), 1000):
