@@ -8,8 +8,11 @@ candidates, and a banded alignment of their shingles decides: similarity is the
 number of aligned shingles over the number in either document.
 
 Groups of any size stay cheap. Equal texts count once. Documents are sorted by
-sketch value and compared with their neighbours in that order, never all with all,
-and later functions only compare documents that earlier ones left apart.
+sketch value and first compared with their neighbours in that order, and later
+functions only compare documents that earlier ones left apart. Where a sketch value
+has more documents than neighbours reach, and they are still in different groups,
+an exact search finds the remaining pairs: documents alike enough must share one of
+their rarest shingles, near the start of each document's shingles by rarity.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from scriptorium.operators.graph import connected_components
 WORDS, SMALLEST, FUNCTIONS, NEIGHBOURS, FIRST = 5, 4, 16, 4, 2
 _MIX = np.random.default_rng(5).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Counters of shingle frequency, and texts compared with each other in one part of a frequent shingle.
+SLOTS, PART = 1 << 18, 2048
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -40,14 +45,19 @@ def shingles(text: str | None) -> np.ndarray:
     return out
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """Sixteen hashes, each of the four smallest occurrence-labelled shingles in text order."""
+def occurrences(found: np.ndarray) -> np.ndarray:
+    """Shingles labelled with their occurrence number, so that repeated ones differ."""
     order = np.argsort(found, kind="stable")
     ranked = found[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     times = np.empty(len(found), np.uint64)
     times[order] = np.arange(len(found)) - np.repeat(first, np.diff([*first, len(found)]))
-    labelled = found + times * np.uint64(0xD6E8FEB86659FD93)
+    return found + times * np.uint64(0xD6E8FEB86659FD93)
+
+
+def sketch(found: np.ndarray) -> np.ndarray:
+    """Sixteen hashes, each of the four smallest occurrence-labelled shingles in text order."""
+    labelled = occurrences(found)
     hashed = labelled[None, :] * _MIX[:, None]
     hashed ^= hashed >> np.uint64(31)
     hashed *= _STEP
@@ -188,13 +198,12 @@ def _candidates(sketches: DataFrame, least: float) -> DataFrame:
         F.max("early").alias("early")), "candidates")
 
 
-def _shingle_table(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the texts that occur in pairs."""
+def _shingle_table(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of the texts in ``nodes``."""
 
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([(shingles(t.as_py()) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], pa.binary())
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = docs.where(F.length(text) > 0).select(text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
     # Copies are merged before the join, so a large group of them never meets in one task.
     texts = rows.dropDuplicates(["node"]).join(nodes, "node", "left_semi")
@@ -214,21 +223,136 @@ def _verified(pairs: DataFrame, table: DataFrame, least: float) -> DataFrame:
     return stored(checked.where("same").select("src", "dst"), "links")
 
 
+def _crowded(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(node, component)`` of texts with a sketch value whose texts are too many for neighbours and in several groups."""
+    rows = sketches.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band"))
+    values = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    split = values.where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select("band")
+    return stored(rows.join(split, "band", "left_semi").select("node", "component").distinct(), "crowded")
+
+
+_ODD = ("odd0", "odd1", "odd2", "odd3")
+
+
+def _rarest(texts: DataFrame, least: float) -> DataFrame:
+    """``(gram, node, component, size, place, odd0 to odd3)``: each text's rarest shingles, of which near copies share one.
+
+    All texts rank shingles alike: by a counter that a shingle may share with others,
+    then by hash. Two texts with enough common shingles have one among the first that
+    either may lack, whatever the order; rare ones first keep the matches few. The
+    ``odd`` columns hold 256 bits, each the parity of a share of the text's shingles:
+    two texts differ in at least as many shingles as bits.
+    """
+    labelled = lambda value: occurrences(np.frombuffer(value, np.uint32).astype(np.uint64) * _STEP)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for value in batch.column("shingles").to_pylist():
+                counts += np.bincount((labelled(value) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    sums = texts.select("shingles").mapInArrow(counted, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, sizes, odd = [np.zeros(0, np.uint64)], [], [np.zeros((0, 4), np.int64)]
+            for value in batch.column("shingles").to_pylist():
+                found = labelled(value)
+                first = len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1
+                grams.append(found[np.lexsort((found, frequency[(found % np.uint64(SLOTS)).astype(np.int64)]))[:first]])
+                sizes.append(len(found))
+                parity = np.bincount((found >> np.uint64(24) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                odd.append(np.packbits(parity.astype(bool)).view(np.int64)[None])
+            lengths = [len(g) for g in grams[1:]]
+            at = np.repeat(np.arange(len(sizes)), lengths)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(grams).view(np.int64)), batch.column("node").take(pa.array(at)),
+                 batch.column("component").take(pa.array(at)), pa.array(np.array(sizes, np.int32)[at]),
+                 pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in lengths]])),
+                 *map(pa.array, np.concatenate(odd)[at].T.copy())],
+                names=["gram", "node", "component", "size", "place", *_ODD])
+
+    return stored(texts.select("node", "component", "shingles").mapInArrow(
+        ranked, "gram bigint, node bigint, component bigint, size int, place int, " + ", ".join(f"{c} bigint" for c in _ODD)), "rarest")
+
+
+def _sharing(rows: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of texts of different groups that a shared shingle's places and the parities allow to be alike.
+
+    A frequent shingle's texts are dealt into parts, and each pair of parts is a
+    comparison of its own, so no task has to take them all.
+    """
+    values = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    split = values.where(F.col("low") < F.col("high")).select("gram", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    dealt = rows.join(split, "gram").withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.xxhash64("gram", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"),
+        F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part")).alias("side"), "node", "component", "size", "place", *_ODD)
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            rows = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            # The last meeting may go on in the next batch.
+            ends = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            yield from compared([c[:ends] for c in rows])
+            held = [c[ends:] for c in rows]
+        if held is not None:
+            yield from compared(held)
+
+    def compared(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        meeting, side, node, component, size, place, *odd = rows
+        at, k = np.arange(len(meeting)), 0
+        while len(at):
+            k += 1
+            at = at[at + k < len(meeting)]
+            at = at[meeting[at] == meeting[at + k]]
+            x = at[(component[at] != component[at + k]) & ((side[at] < 0) | (side[at] != side[at + k]))]
+            y = x + k
+            needed = np.ceil(least * (size[x] + size[y]) / (1 + least) - 1e-9)
+            # The first shared shingle by rarity leaves room for the needed number in both texts.
+            fits = (size[x] - place[x] >= needed) & (size[y] - place[y] >= needed)
+            x, y, needed = x[fits], y[fits], needed[fits]
+            fits = sum(np.bitwise_count((c[x] ^ c[y]).view(np.uint64)).astype(int) for c in odd) <= size[x] + size[y] - 2 * needed
+            if fits.any():
+                a, b = node[x[fits]], node[y[fits]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    met = dealt.repartition("meeting").sortWithinPartitions("meeting")
+    return stored(met.mapInArrow(paired, "a bigint, b bigint").distinct(), "sharing")
+
+
 def group_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> DataFrame:
     """``(node, component)`` of every text that has a near copy; ``node`` is ``text_node`` of the text."""
-    pairs = _candidates(_sketches(docs, text), least)
-    table = _shingle_table(docs, text, pairs)
+    sketches = _sketches(docs, text)
+    pairs = _candidates(sketches, least)
+    table = _shingle_table(docs, text, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = _verified(pairs.where("early"), table, least)
     ends = lambda edges: edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = stored(connected_components(ends(links), links), "groups")
+    joined = lambda edges: stored(connected_components(ends(edges), edges), "groups")
+    groups = joined(links)
     of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group"))
     rest = pairs.where(~F.col("early")).join(of("a"), "a", "left").join(of("b"), "b", "left").select(
         "a", "b", F.coalesce("a_group", "a").alias("src"), F.coalesce("b_group", "b").alias("dst")).where("src <> dst")
     more = _verified(rest, table, least)
-    if more.isEmpty():
-        return groups.withColumnRenamed("id", "node")
-    links = links.unionByName(more)
-    return stored(connected_components(ends(links), links), "groups").withColumnRenamed("id", "node")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = joined(links)
+    crowded = _crowded(sketches, groups)
+    if not crowded.isEmpty():
+        table = _shingle_table(docs, text, crowded.select("node"))
+        more = _verified(_sharing(_rarest(table.join(crowded, "node"), least), least), table, least)
+        if not more.isEmpty():
+            groups = joined(links.unionByName(more))
+    return groups.withColumnRenamed("id", "node")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
