@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.llm.common import stored
+from scriptorium.llm.near_duplicates import drop_near_duplicates
 
 ORDER, DECAY, PIECE, FLOOR = 4, 0.5, 32, 0.25
 # Digits and signs commonly written for letters.
@@ -162,10 +163,9 @@ def _training_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
     share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(1, known.count())))
     rows = docs.where(F.col(text).isNotNull() & share).select(key, F.col(text).alias("text")).join(known.where(share), key)
-    # Near copies mostly share the two words with the smallest hashes; counting each copy would make their words telling.
-    hashes = F.array_sort(F.array_distinct(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))))
-    return rows.withColumn("group", F.slice(hashes, 1, 2)).groupBy("group").agg(
-        F.min_by(F.struct("toxic", "text"), F.struct(key, F.xxhash64("text"))).alias("one")).select("one.*")
+    # Counting each near copy would make its words telling. Only empty texts are still repeated afterwards.
+    return drop_near_duplicates(stored(rows, "toxicity-sample"), key, "text").groupBy("text").agg(
+        F.min_by("toxic", key).alias("toxic")).select("toxic", "text")
 
 
 def _find_landmarks(rows: DataFrame, most: int) -> tuple[list[str], float]:
