@@ -2,9 +2,10 @@
 
 Vectors with the same label are dealt to shards around centroids. Inside a shard,
 overlapping clusters each get a pruned neighbour graph, and their adjacency lists
-are united into one flat graph. Every vector then queries its own shard and the next
-nearest ones: a greedy search from the cluster medoids finds its surroundings, and
-the search keeps expanding while neighbours lie within range. Found pairs are
+are united into one flat graph. Every vector then queries its own shard and all
+others whose border is near enough for a link to cross it: a greedy search from the
+cluster medoids finds its surroundings, and the search keeps expanding while
+neighbours lie within range. Found pairs are
 verified in double precision. Tasks return counts and spanning links, never all
 pairs of a group, and shards above a size are split into parts that are searched
 separately.
@@ -206,8 +207,24 @@ def _centroids(vectors: DataFrame) -> dict[tuple, tuple[int, np.ndarray]]:
     return out
 
 
-def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarray]], least: float,
-                 probes: int) -> tuple[DataFrame, DataFrame]:
+def shards_in_reach(units: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector, and a matrix of the shards that it has to search.
+
+    The border between two shards is a plane. Two vectors on different sides of it with a
+    cosine of ``least`` are an angle apart that the plane divides, so one of them is
+    within half of that angle from it. That one searches the other's shard, and no link is lost.
+    """
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    own, at = np.unique(home, return_inverse=True)
+    square = (centres**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(square[own][:, None] + square - 2 * centres[own] @ centres.T, 0))
+    half = np.sqrt((1 - max(least, -1.0)) / 2)  # sine of half the angle
+    return home, near[np.arange(len(near)), home][:, None] - near <= half * apart[at] + 1e-7
+
+
+def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarray]],
+                 least: float) -> tuple[DataFrame, DataFrame]:
     """``(row, n_links)`` and spanning ``(src, dst)`` links of ``(row, label, dim, unit)`` vectors."""
 
     def near(rows: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -216,10 +233,12 @@ def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarra
         for key in set(labels):
             at = np.array([i for i, k in enumerate(labels) if k == key])
             first, centres = centroids[key]
-            order = first + np.argsort(-(_matrix(rows["unit"].take(pa.array(at))) @ centres.T), axis=1, kind="stable")[:, :probes]
-            home[at] = order[:, 0]
-            for i, shards in zip(at, order):
-                reached[i] = shards
+            for some in np.array_split(at, len(at) // 1000 + 1):
+                if len(some):
+                    own, within = shards_in_reach(_matrix(rows["unit"].take(pa.array(some))), centres, least)
+                    home[some] = first + own
+                    for i, shards in zip(some, within):
+                        reached[i] = first + np.flatnonzero(shards)
         return home, reached
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,41 +292,16 @@ def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarra
             found.where("row <> joined").select(F.col("row").alias("src"), F.col("joined").alias("dst")))
 
 
-def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, queries: int = 200) -> float:
-    """Share of all true links of about ``queries`` vectors that the search found, by comparing them with every vector."""
-    total = vectors.count()
-    chosen = vectors.where(F.pmod(F.xxhash64(F.lit(9), "row"), F.lit(max(1, total))) < queries).select(
-        "row", "label", "dim", "unit").limit(4 * queries).collect()
-    by_label: dict[tuple, tuple[list[int], np.ndarray]] = {}
-    for key in {(r.label, r.dim) for r in chosen}:
-        own = [r for r in chosen if (r.label, r.dim) == key]
-        by_label[key] = [r.row for r in own], np.array([r.unit for r in own])
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = list(zip(batch["label"].to_pylist(), batch["dim"].to_pylist()))
-            for key in set(labels) & by_label.keys():
-                at = np.array([i for i, k in enumerate(labels) if k == key])
-                rows, asks = by_label[key]
-                hit = (asks @ _matrix(batch["unit"].take(pa.array(at))).T >= least) & (
-                    np.array(rows)[:, None] != batch["row"].to_numpy()[at])
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(hit.sum(axis=1), pa.int64())], names=["row", "n"])
-
-    true = vectors.select("row", "label", "dim", "unit").mapInArrow(compared, "row bigint, n bigint").groupBy("row").agg(F.sum("n").alias("n"))
-    sums = true.join(counts, "row", "left").agg(F.sum("n").alias("n"), F.sum(F.least("n", F.coalesce("n_links", F.lit(0)))).alias("found")).first()
-    return sums.found / sums.n if sums.n else 1.0
-
-
 def near_duplicate_vectors(table: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
-                           label: str = "label", min_recall: float = 0.97) -> DataFrame:
+                           label: str = "label") -> DataFrame:
     """``(key, n_links, component, kept)``, one row per input row.
 
     Vectors are compared only with others of the same label and length, and linked at
     a cosine of ``least`` or more. Rows with a null label, or a vector that is null, zero
     or holds null or non-finite components, have no links. ``component`` is the smallest
-    key reachable by links. Repeated rows link with each other. Recall is measured
-    against brute force for a sample of queries, and each vector searches more shards
-    until ``min_recall`` is reached or it has searched all.
+    key reachable by links. Repeated rows link with each other. Each vector searches
+    every shard that a link of its own may lead to, which without any clusters in the
+    data is a large part of them.
     """
     typed = F.col(vector).cast("array<double>")
     rows = stored(table.select(F.col(key).alias("key"), F.col(label).alias("label"), typed.alias("vector")).withColumn(
@@ -318,13 +312,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.93, key: str = "ve
 
     good = rows.where(F.col("label").isNotNull() & usable(F.col("vector")))
     vectors = stored(good.select("row", "label", F.size("vector").alias("dim"), F.arrow_udf(normalised, "array<double>")("vector").alias("unit")), "units")
-    centroids, probes = _centroids(vectors), 2
-    most = max((len(c) for _, c in centroids.values()), default=1)
-    while True:
-        counts, links = link_vectors(vectors, centroids, least, probes)
-        if probes >= most or audit_recall(vectors, counts, least) >= min_recall:
-            break
-        probes *= 4
+    counts, links = link_vectors(vectors, _centroids(vectors), least)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(nodes, links).select(F.col("id").alias("row"), F.col("component").alias("group"))
     found = rows.select("row", "key").join(groups, "row", "left").join(counts, "row", "left").withColumn(
