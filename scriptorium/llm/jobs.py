@@ -69,9 +69,12 @@ def with_lengths(docs: DataFrame) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens (words, signs and ends).
 
-    A sequence holds at most one document of a source and one of a group of equal texts.
+    A sequence holds at most one document of a source and one of a group of copies and near copies.
     """
-    placed = packing.pack(with_lengths(_table(spark, data_dir, "documents")), SEQUENCE_TOKENS,
+    docs = _table(spark, data_dir, "documents")
+    groups = near_duplicates.group_texts(docs).withColumnRenamed("node", "_node")
+    grouped = with_lengths(docs).withColumn("_node", near_duplicates.text_node(F.col("text"))).join(groups, "_node", "left")
+    placed = packing.pack(grouped.withColumn("_cluster", F.coalesce("component", "_cluster")), SEQUENCE_TOKENS,
                           length="_length", cluster="_cluster")
     return placed.withColumnRenamed("key", "doc_id")
 
