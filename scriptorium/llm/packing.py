@@ -65,7 +65,8 @@ def pack(docs: DataFrame, capacity: int, key: str = "doc_id", length: str = "len
     narrow = docs.select(
         F.col(key).cast("bigint").alias("key"), F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0)).cast("bigint").alias("length"),
         F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Best fit needs a full group to choose from, so a small table is dealt over fewer tasks.
+    parts = max(1, min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // group))
 
     def packed(rows: list[dict], first: int) -> tuple[pa.RecordBatch, int]:
         bits: dict[tuple[str, str], int] = {}
