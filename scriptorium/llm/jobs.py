@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.llm import (
+    byte_pairs,
+    collocations,
     credentials,
     decontamination,
     html_text,
@@ -23,6 +25,7 @@ from scriptorium.llm import (
     token_files,
     toxicity,
     vector_duplicates,
+    whitening,
 )
 from scriptorium.session import scratch_folder
 
@@ -131,3 +134,22 @@ def encode_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, vocabulary, END_OF_DOCUMENT)
     return token_files.read_token_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def encode_byte_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = byte_pairs.encode(_table(spark, data_dir, "documents"), vocabulary)
+    return ids.select(
+        F.col("key").alias("doc_id"), F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest independent components, each scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings")).withColumnRenamed("key", "vec_id")
