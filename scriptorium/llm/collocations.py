@@ -5,10 +5,10 @@ padded where the piece ends. Only these longest windows are counted. A phrase's
 frequency is the sum over the windows that begin with it, which SQL's ROLLUP yields for
 all lengths at once.
 
-Most windows of natural text occur once. A first pass therefore adds up words and word
-pairs in shared counters, and a window is padded from the first pair on whose counter
-stays below the least frequency. Nothing that reaches it is lost or counted short, since
-a phrase is never more frequent than its words and pairs.
+Most windows of natural text occur once. Two passes therefore first add up words and
+pairs, then triples, in shared counters, and a window is padded where the counter of its next
+words stays below the least frequency. Nothing that reaches it is lost or counted short,
+since a phrase is never more frequent than its parts.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from scriptorium.llm.common import stored
 
 LONGEST = 4
-# Characters in a block of work, and counters as a power of two: one for each 32 bytes of text, up to 64 MB of bits.
-BLOCK, FEWEST, MOST = 1 << 22, 16, 29
+# Most rows and characters in a block of work.
+ROWS, BLOCK = 2000, 1 << 21
+# Counters as a power of two: one for each 32 bytes of text, up to 64 MB of bits.
+FEWEST, MOST = 16, 29
 _WORDS = [f"w{i}" for i in range(LONGEST)]
 # A-Z lower-cased, tabs to spaces, and every sign that ends a piece to a full stop.
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -35,9 +37,9 @@ _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x1
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     """``(lang, vocabulary, words)`` for a few million characters at a time; ``words`` are places in the vocabulary.
 
-    Place 0 stands between pieces and at both ends of a block.
+    Place 0 stands between pieces, before the first one and several times after the last.
     """
-    for batch in batches:
+    for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
         texts, langs = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist()
         for lang in dict.fromkeys(langs):
             body = b".".join(t for t, own in zip(texts, langs) if own == lang).translate(_BYTES)
@@ -47,19 +49,32 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
                 end = len(body) if end < 0 else end
                 known = {b".": 0}
                 words = [known.setdefault(w, len(known)) for w in body[start:end].replace(b".", b" . ").split()]
-                yield lang, list(known), np.array([0, *words, 0], np.int64)
+                yield lang, list(known), np.array([0, *words] + [0] * LONGEST, np.int64)
                 start = end
 
 
-def _counters(lang: str, vocabulary: list[bytes], words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counters of every word and of every word with its successor."""
-    hashed = np.fromiter(map(crc32, vocabulary), np.uint64, len(vocabulary))
-    hashed = (hashed + np.uint64(crc32(lang.encode()) << 16)) * _A
-    hashed = (hashed ^ hashed >> np.uint64(29))[words]
-    pairs = (hashed[:-1] * _B) ^ (hashed[1:] + _C)
-    pairs ^= pairs >> np.uint64(31)
-    rest = np.uint64(64 - bits)
-    return (hashed * _C >> rest).astype(np.int64), (pairs * _A >> rest).astype(np.int64)
+class _Phrases:
+    """Counters of the phrases of a block, by length and place, and which of them may be frequent."""
+
+    def __init__(self, lang: str, vocabulary: list[bytes], words: np.ndarray, bits: int):
+        hashed = np.fromiter(map(crc32, vocabulary), np.uint64, len(vocabulary))
+        hashed = (hashed + np.uint64(crc32(lang.encode()) << 16)) * _A
+        self.rest, self.first = np.uint64(64 - bits), (hashed ^ hashed >> np.uint64(29))[words]
+        self.hashed, self.open = self.first, words > 0
+
+    def slots(self) -> np.ndarray:
+        return (self.hashed * _C >> self.rest).astype(np.int64)
+
+    def keep(self, frequent: np.ndarray) -> None:
+        """Closes the places where no phrase can reach the least frequency."""
+        slots = self.slots()
+        self.open = self.open & (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+    def longer(self) -> None:
+        """Goes on to phrases of one more word; both of their parts must be open."""
+        size = len(self.hashed) - 1
+        mixed = (self.hashed[:-1] * _B) ^ (self.first[-size:] + _C)
+        self.hashed, self.open = mixed ^ mixed >> np.uint64(31), self.open[:-1] & self.open[1:]
 
 
 def counter_bits(size: int) -> int:
@@ -67,14 +82,33 @@ def counter_bits(size: int) -> int:
     return min(MOST, max(FEWEST, (size // 32).bit_length()))
 
 
-def _frequent(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """One bit per counter: whether the words and pairs that share it occur ``least`` times together."""
+def _frequent(texts: DataFrame, least: int, bits: int, known: list[np.ndarray]) -> np.ndarray:
+    """One bit per counter: whether the phrases that share it occur ``least`` times together.
+
+    ``known`` holds such bits for shorter phrases. The first call takes words and pairs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    wanted = [len(known) + 2] if known else [1, 2]
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        slots, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], names=["slot", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)]
         for lang, vocabulary, words in _blocks(batches):
-            single, pairs = _counters(lang, vocabulary, words, bits)
-            slots, n = np.unique(np.concatenate([single[words > 0], pairs[(words[:-1] > 0) & (words[1:] > 0)]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], names=["slot", "n"])
+            phrases = _Phrases(lang, vocabulary, words, bits)
+            for length in range(1, wanted[-1] + 1):
+                if length > 1:
+                    phrases.longer()
+                if length in wanted:
+                    held.append(phrases.slots()[phrases.open])
+                else:
+                    phrases.keep(shared.value[max(0, length - 2)])
+            if sum(map(len, held)) > BLOCK:
+                yield summed(held)
+                held = held[:1]
+        yield summed(held)
 
     sums = texts.mapInArrow(counted, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.col("slot").cast("bigint") + 1
@@ -85,21 +119,19 @@ def _frequent(texts: DataFrame, least: int, bits: int) -> np.ndarray:
     return found
 
 
-def _windows(texts: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
+def _windows(texts: DataFrame, known: list[np.ndarray], bits: int) -> DataFrame:
     """``(lang, w0 to w3, n)``: windows and how often a block of text holds them; padding is empty."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = lambda slots: (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
         for lang, vocabulary, words in _blocks(batches):
-            single, pairs = _counters(lang, vocabulary, words, bits)
-            joined = reached(pairs) & (words[:-1] > 0) & (words[1:] > 0)
-            joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
-            at = np.flatnonzero(words > 0)
-            goes_on, columns = reached(single[at]), []
-            for i in range(LONGEST):
-                columns.append(np.where(goes_on, words[np.minimum(at + i, len(words) - 1)], 0))
-                goes_on = goes_on & joined[at + i]
+            phrases, at, columns = _Phrases(lang, vocabulary, words, bits), np.flatnonzero(words > 0), []
+            for length in range(1, LONGEST + 1):
+                if length > 1:
+                    phrases.longer()
+                if length < LONGEST:
+                    phrases.keep(shared.value[max(0, length - 2)])
+                columns.append(np.where(phrases.open[at], words[at + length - 1], 0))
             found = pa.table(columns, names=_WORDS).group_by(_WORDS, use_threads=False).aggregate([([], "count_all")])
             names = pa.array([b"", *vocabulary[1:]], pa.binary()).cast(pa.string())
             for part in found.combine_chunks().to_batches(max_chunksize=100_000):
@@ -118,7 +150,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = counter_bits(size)
-    windows = _windows(texts, _frequent(texts, least, bits), bits)
+    known: list[np.ndarray] = []
+    for _ in range(LONGEST - 2):
+        known.append(_frequent(texts, least, bits, known))
+    windows = _windows(texts, known, bits)
     # Windows are summed before ROLLUP repeats every row once for each length.
     whole = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     sums = whole.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
