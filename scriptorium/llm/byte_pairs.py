@@ -18,13 +18,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.llm.common import stored
 
 # Longest piece in characters, and the most words whose tokens a Python worker keeps.
-PIECE, KNOWN = 1 << 15, 1_000_000
+PIECE, KNOWN = 1 << 15, 500_000
 # A word with the space before it; other white space in runs. No merge crosses these borders.
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python takes these control characters for white space, the tokenizer doesn't.
@@ -145,25 +145,28 @@ def halves(text: str, longest: int) -> list[str]:
     return [text[len(text) * i // pieces:len(text) * (i + 1) // pieces] for i in range(pieces)]
 
 
-def _ids(found: list[np.ndarray]) -> pa.Array:
-    return pa.array([ids.astype("<u4").tobytes() for ids in found], pa.binary())
-
-
-def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", longest: int = PIECE) -> DataFrame:
-    """``(key, ids)``, one row per document: its token ids as little-endian unsigned 32-bit integers.
+def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", decode: bool = False,
+           longest: int = PIECE) -> DataFrame:
+    """``(key, ids[, decoded])``, one row per document: its token ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file. No special tokens are
-    added; added tokens that stand in a text are recognised. Null and empty texts have no
-    ids. Repeated rows and null keys stay as they are.
+    added; added tokens that stand in a text are recognised. With ``decode``, ``decoded``
+    is the text that the ids stand for. Null and empty texts have no ids. Repeated rows and
+    null keys stay as they are.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
+    kind, columns = rows.schema["key"].dataType.simpleString(), "ids binary" + ", decoded string" * decode
+
+    def results(found: list[np.ndarray]) -> list[pa.Array]:
+        ids = pa.array([ids.astype("<u4").tobytes() for ids in found], pa.binary())
+        return [ids, pa.array(map(coder(tokenizer).decode, found), pa.string())] if decode else [ids]
 
-    def whole(texts: pa.Array) -> pa.Array:
-        found = []
-        for i in range(0, len(texts), 500):
-            found += coder(tokenizer).encode(texts[i:i + 500].to_pylist())
-        return _ids(found)
+    names = ["ids", "decoded"][:1 + decode]
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+            found = coder(tokenizer).encode(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *results(found)], names=["key", *names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,26 +176,20 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
                     [pa.array([row] * len(pieces), pa.int64()), pa.array(np.arange(len(pieces), dtype=np.int32)), pa.array(pieces, pa.string())],
                     names=["row", "piece", "text"])
 
+    def encoded(texts: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in coder(tokenizer).encode(texts.to_pylist())], pa.binary())
+
     def joined(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by("piece")
         found = [np.frombuffer(ids.as_py(), "<u4") for ids in pieces.column("ids")]
         while len(found) > 1:
             found = [coder(tokenizer).join(*found[i:i + 2]) for i in range(0, len(found), 2)]
-        return pa.table([pieces.column("row").slice(0, 1), _ids(found)], names=["row", "ids"])
+        return pa.table([pieces.column("row").slice(0, 1), *results(found)], names=["row", *names])
 
-    encoded = F.arrow_udf(whole, "binary")("text")
-    short = rows.where(F.length("text") <= longest).select("key", encoded.alias("ids"))
+    short = rows.where(F.length("text") <= longest).mapInArrow(whole, f"key {kind}, {columns}")
     # Numbers of rows are written down, so that a task that runs again finds the same ones.
     long = stored(rows.where(F.length("text") > longest).withColumn("row", F.monotonically_increasing_id()), "long-texts")
     pieces = long.select("row", "text").mapInArrow(cut, "row bigint, piece int, text string").repartition("row", "piece")
-    trees = pieces.select("row", "piece", encoded.alias("ids")).groupBy("row").applyInArrow(joined, "row bigint, ids binary")
-    return short.unionByName(long.select("row", "key").join(trees, "row").select(F.col("key").cast(kind).alias("key"), "ids"))
-
-
-def decoded(ids: Column, tokenizer: str) -> Column:
-    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-
-    def texts(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else coder(tokenizer).decode(np.frombuffer(v, "<u4")) for v in values.to_pylist()], pa.string())
-
-    return F.arrow_udf(texts, "string")(ids)
+    trees = pieces.select("row", "piece", F.arrow_udf(encoded, "binary")("text").alias("ids")).groupBy("row").applyInArrow(
+        joined, f"row bigint, {columns}")
+    return short.unionByName(long.select("row", "key").join(trees, "row").select("key", *names))

@@ -144,10 +144,10 @@ def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_byte_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = byte_pairs.encode(_table(spark, data_dir, "documents"), vocabulary)
+    ids = byte_pairs.encode(_table(spark, data_dir, "documents"), vocabulary, decode=True)
     return ids.select(
         F.col("key").alias("doc_id"), F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from scriptorium.llm import byte_pairs
 
@@ -66,9 +65,9 @@ def test_tables_with_odd_rows(spark, path, plain):
     texts += texts[-3:]
     rows = [(None if i % 7 == 0 else i // 2, t, b"x", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids binary, row int")
-    ids = byte_pairs.encode(docs, path, longest=64)
-    got = ids.select("key", "ids", byte_pairs.decoded(F.col("ids"), path).alias("text")).collect()
+    got = byte_pairs.encode(docs, path, decode=True, longest=64).collect()
     expected = [(k, bytes(np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes()), t or "") for k, t, *_ in rows]
     order = lambda r: (r[0] is None, r[0] or 0, r[2])
-    assert sorted([(r.key, bytes(r.ids), r.text) for r in got], key=order) == sorted(expected, key=order)
+    assert sorted([(r.key, bytes(r.ids), r.decoded) for r in got], key=order) == sorted(expected, key=order)
+    assert byte_pairs.encode(docs.limit(0), path).columns == ["key", "ids"]
     assert byte_pairs.encode(docs.limit(0), path).count() == 0
