@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +121,10 @@ def _frequent(texts: DataFrame, least: int, bits: int, known: list[np.ndarray])
 
 
 def _windows(texts: DataFrame, known: list[np.ndarray], bits: int) -> DataFrame:
-    """``(lang, w0 to w3, n)``: windows and how often a block of text holds them; padding is empty."""
+    """``(lang, window, n)``: windows and how often a block of text holds them.
+
+    The four words are joined by spaces, which keeps the shuffled rows short; padding is empty.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +139,11 @@ def _windows(texts: DataFrame, known: list[np.ndarray], bits: int) -> DataFrame:
             found = pa.table(columns, names=_WORDS).group_by(_WORDS, use_threads=False).aggregate([([], "count_all")])
             names = pa.array([b"", *vocabulary[1:]], pa.binary()).cast(pa.string())
             for part in found.combine_chunks().to_batches(max_chunksize=100_000):
+                joined = pc.binary_join_element_wise(*[names.take(part.column(w)) for w in _WORDS], " ")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(part)), *[names.take(part.column(w)) for w in _WORDS], part.column("count_all")],
-                    names=["lang", *_WORDS, "n"])
+                    [pa.array([lang] * len(part)), joined, part.column("count_all")], names=["lang", "window", "n"])
 
-    return texts.mapInArrow(counted, "lang string, " + ", ".join(f"{w} string" for w in _WORDS) + ", n bigint")
+    return texts.mapInArrow(counted, "lang string, window string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30) -> DataFrame:
@@ -155,7 +159,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
         known.append(_frequent(texts, least, bits, known))
     windows = _windows(texts, known, bits)
     # Windows are summed before ROLLUP repeats every row once for each length.
-    whole = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    whole = windows.groupBy("lang", "window").agg(F.sum("n").alias("n")).select(
+        "lang", *[F.split_part("window", F.lit(" "), F.lit(i + 1)).alias(w) for i, w in enumerate(_WORDS)], "n")
     sums = whole.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     length = F.greatest(LONGEST - F.bit_count("left_out"), F.lit(0))
     phrase = F.slice(F.array(*_WORDS), 1, length)
