@@ -38,14 +38,20 @@ def _canonical(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and the sum of their hashes, equal for equal sets of edges."""
+    both = edges.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)")), F.lit(0))).first()
+    return both[0], int(both[1])
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Links every larger neighbour of a node to the smallest one, from canonical edges.
 
     The smallest node of a giant component gathers most edges. Nodes on more than one
     in 500 edges, of which there are fewer than 1,000, are joined by broadcast, so
     their edges stay spread over the tasks.
     """
-    many = edges.count() // 500
+    many = n_edges // 500
     m = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("degree")).select(
         "src", F.least("src", "m").alias("m"), "degree")
     up = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -66,13 +72,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(id, component)``: the smallest id connected to each node, direction ignored."""
     e = _cut(_canonical(edges))
+    now = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
-        # Both edge sets are distinct, so one outer join finds any difference.
-        both = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
-        changed = not both.where(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
-        e = nxt
-        if not changed:
+        e, before = _cut(_small_star(_large_star(e, now[0]))), now
+        now = _fingerprint(e)
+        if now == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
