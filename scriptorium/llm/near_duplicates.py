@@ -33,6 +33,8 @@ _MIX = np.random.default_rng(5).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Counters of shingle frequency, and texts compared with each other in one part of a frequent shingle.
 SLOTS, PART = 1 << 18, 2048
+# Longest list of texts that is sent to every task.
+MOST_SENT = 4_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -199,15 +201,18 @@ def _candidates(sketches: DataFrame, least: float) -> DataFrame:
 
 
 def _shingle_table(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the texts in ``nodes``."""
+    """``(node, shingles)`` of the texts in ``nodes``, once for all copies of a text."""
 
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([(shingles(t.as_py()) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], pa.binary())
 
+    once = lambda rows: rows.select("node", F.arrow_udf(hashed, "binary")("text").alias("shingles")).groupBy("node").agg(
+        F.first("shingles").alias("shingles"))
     rows = docs.where(F.length(text) > 0).select(text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
-    # Copies are merged before the join, so a large group of them never meets in one task.
-    texts = rows.dropDuplicates(["node"]).join(nodes, "node", "left_semi")
-    return stored(texts.select("node", F.arrow_udf(hashed, "binary")("text").alias("shingles")), "shingles")
+    # A list of up to 64 MB goes to all tasks, so that other texts are never hashed or moved.
+    if nodes.count() <= MOST_SENT:
+        return stored(once(rows.join(F.broadcast(nodes), "node", "left_semi")), "shingles")
+    return stored(once(rows).join(nodes, "node", "left_semi"), "shingles")
 
 
 def _verified(pairs: DataFrame, table: DataFrame, least: float) -> DataFrame:
@@ -334,7 +339,10 @@ def group_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Data
     """``(node, component)`` of every text that has a near copy; ``node`` is ``text_node`` of the text."""
     sketches = _sketches(docs, text)
     pairs = _candidates(sketches, least)
-    table = _shingle_table(docs, text, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    # Every later step compares texts that share a sketch value.
+    shared = sketches.select("node", F.explode("bands").alias("band"))
+    several = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    table = _shingle_table(docs, text, stored(shared.join(several, "band", "left_semi").select("node").distinct(), "sharing-texts"))
     links = _verified(pairs.where("early"), table, least)
     ends = lambda edges: edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     joined = lambda edges: stored(connected_components(ends(edges), edges), "groups")
@@ -348,13 +356,26 @@ def group_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Data
         groups = joined(links)
     crowded = _crowded(sketches, groups)
     if not crowded.isEmpty():
-        table = _shingle_table(docs, text, crowded.select("node"))
         more = _verified(_sharing(_rarest(table.join(crowded, "node"), least), least), table, least)
         if not more.isEmpty():
             groups = joined(links.unionByName(more))
     return groups.withColumnRenamed("id", "node")
 
 
+def spread_sample(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without most near copies, by one aggregation; for samples, since it leaves a few of them.
+
+    A text goes if others come before it at more than half of the sketch values. Near
+    copies agree on most of these, other texts on hardly any.
+    """
+    values = _sketches(docs, text).select("node", F.posexplode("bands").alias("number", "band"))
+    first = values.groupBy("number", "band").agg(F.min("node").alias("first"))
+    copies = values.join(first, ["number", "band"]).groupBy("node").agg(
+        F.sum((F.col("first") < F.col("node")).cast("int")).alias("behind")).where(F.col("behind") > FUNCTIONS // 2).select("node")
+    rows = docs.withColumn("_node", text_node(F.col(text)))
+    return rows.join(copies, rows["_node"] == copies["node"], "left_anti").drop("_node")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """``(key, node, group, group_size, kept)``, one row per document.
 

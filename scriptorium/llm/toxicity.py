@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.llm.common import stored
-from scriptorium.llm.near_duplicates import drop_near_duplicates
+from scriptorium.llm.near_duplicates import spread_sample
 
 ORDER, DECAY, PIECE, FLOOR = 4, 0.5, 32, 0.25
 # Digits and signs commonly written for letters.
@@ -159,12 +159,12 @@ def _features(landmarks: tuple[str, ...]) -> SentenceFeatures:
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int) -> DataFrame:
-    """``(toxic, text)`` of about ``most`` labelled documents, with one for each group of near copies."""
+    """``(toxic, text)`` of about ``most`` labelled documents, without most near copies."""
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
     share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(1, known.count())))
     rows = docs.where(F.col(text).isNotNull() & share).select(key, F.col(text).alias("text")).join(known.where(share), key)
-    # Counting each near copy would make its words telling. Only empty texts are still repeated afterwards.
-    return drop_near_duplicates(stored(rows, "toxicity-sample"), key, "text").groupBy("text").agg(
+    # Counting each near copy would make its words telling.
+    return spread_sample(stored(rows, "toxicity-sample")).groupBy("text").agg(
         F.min_by("toxic", key).alias("toxic")).select("toxic", "text")
 
 
