@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from scriptorium.operators.common import attach_totals
 from scriptorium.session import checkpoint_root
 
+# Most edges that connected components handle in one task instead of shuffling them.
+ONE_TASK = 200_000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -51,13 +54,16 @@ def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     in 500 edges, of which there are fewer than 1,000, are joined by broadcast, so
     their edges stay spread over the tasks.
     """
-    many = n_edges // 500
     m = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("degree")).select(
         "src", F.least("src", "m").alias("m"), "degree")
     up = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    hubs = F.broadcast(m.where(F.col("degree") > many))
-    others = up.join(hubs, "src", "left_anti").join(m.where(F.col("degree") <= many), "src")
-    return _canonical(up.join(hubs, "src").unionByName(others).select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    if n_edges <= ONE_TASK:
+        linked = up.join(m, "src")
+    else:
+        many = F.col("degree") > n_edges // 500
+        hubs = F.broadcast(m.where(many))
+        linked = up.join(hubs, "src").unionByName(up.join(hubs, "src", "left_anti").join(m.where(~many), "src"))
+    return _canonical(linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -74,6 +80,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = _cut(_canonical(edges))
     now = _fingerprint(e)
     for _ in range(max_rounds):
+        # Edges in one partition need no shuffle, which would cost more than the round's work on few of them.
+        e = e.coalesce(1) if now[0] <= ONE_TASK else e
         e, before = _cut(_small_star(_large_star(e, now[0]))), now
         now = _fingerprint(e)
         if now == before:
