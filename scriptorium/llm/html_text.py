@@ -24,12 +24,16 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>|[^>]*(?:>|\Z))|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
-# Elements without article text, and words in class, id or role that mark such elements.
+# Elements without article text, and words that mark such elements wherever they stand in a class, id or role.
 NEVER_TEXT = frozenset("nav footer aside form button select dialog menu".split())
 NEVER_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
-    "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer masthead menu modal nav navbar newsletter popup promo sponsor sponsored subscribe".split())
+# Words that do so only alone or next to words for a page's layout: "related-posts" does, "related-work" does not.
+UNSURE_NAMES = frozenset("banner navigation notice promoted related replies share sharing sidebar social toolbar widget".split())
+LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box button buttons col column container content header icons inner item items left links "
+    "list main media outer panel posts primary right secondary section site slot stories top wrap wrapper".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 "
     "h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -40,9 +44,21 @@ DEFAULT_SCORES = {WORD: 1.0}
 OTHER_TAG = -1.0
 
 
+def is_furniture(names: str) -> bool:
+    """Whether a class, id or role names a part of the page around the article. "has-sidebar" and the like only describe the page."""
+    for name in names.lower().strip("\"'").split():
+        words = {w for w in _LETTERS.findall(name) if len(w) > 1}
+        if not words & {"has", "with", "no"} and (words & NEVER_NAMES or words & UNSURE_NAMES and words <= UNSURE_NAMES | LAYOUT_NAMES):
+            return True
+    return False
+
+
 def page_tokens(page: str) -> Iterator[tuple[str, str | None]]:
-    """``(tag, None)`` for each tag, with a leading ``/`` when it closes, and ``("", text)`` between them."""
-    skipped, depth, articles, at = "", 0, 0, 0
+    """``(tag, None)`` for each tag, with a leading ``/`` when it closes, and ``("", text)`` between them.
+
+    Elements around the article are left out; one that turns out to hold the page's first article ends there.
+    """
+    skipped, depth, articles, at, wraps, seen = "", 0, 0, 0, False, False
     for m in _MARKUP.finditer(page):
         if m.start() > at and not skipped:
             yield WORD, page[at:m.start()]
@@ -50,6 +66,8 @@ def page_tokens(page: str) -> Iterator[tuple[str, str | None]]:
         if not m[3]:
             continue
         name, closes = m[3].lower(), bool(m[2])
+        if skipped and wraps and not seen and name in INSIDE and not closes and not any(map(is_furniture, _NAMES.findall(m[4]))):
+            skipped = ""
         if skipped:
             if name == skipped:
                 depth += -1 if closes else 1
@@ -65,12 +83,13 @@ def page_tokens(page: str) -> Iterator[tuple[str, str | None]]:
         if name in INSIDE:
             articles += -1 if closes else 1
         if not closes and name not in VOID:
-            names = {w for v in _NAMES.findall(m[4]) for w in _LETTERS.findall(v.lower())} if "=" in m[4] else set()
-            if (name in NEVER_TEXT or name == "header" and articles <= 0 or
-                    (name not in WHOLE and names & NEVER_NAMES) or name == "article" and "comment" in names):
+            named = "=" in m[4] and any(map(is_furniture, _NAMES.findall(m[4])))
+            comment = name == "article" and named and "comment" in m[4].lower()
+            if name in NEVER_TEXT or name == "header" and articles <= 0 or name not in WHOLE and named or comment:
                 articles -= name in INSIDE
-                skipped, depth = name, 1
+                skipped, depth, wraps = name, 1, name == "form" or name not in NEVER_TEXT and name not in INSIDE
                 continue
+            seen = seen or name in INSIDE
         yield ("/" if closes else "") + name, None
     if at < len(page) and not skipped:
         yield WORD, page[at:]
