@@ -63,3 +63,17 @@ def test_unknown_fields_can_be_rejected(spark):
 def test_repeated_keys_stay_readable(spark):
     found = validate_envelopes(_envelopes(spark, '{"items": [{"DOI": "a", "DOI": "b"}, 7]}', '{"items": 3}', "[]")).collect()
     assert [(r.readable, r["items"], r.object_items) for r in found] == [(True, 2, 1), (False, None, None), (False, None, None)]
+
+
+def test_quoted_numbers_and_odd_list_elements_keep_their_neighbours(spark):
+    # Deliberately malformed for the test: numbers as text, and values that are no objects among objects.
+    work = WORK | {"member": "78", "reference-count": "12", "is-referenced-by-count": "x",
+                   "reference": [{"key": "a"}, 7, "text", None, {"key": "b", "year": 1999}],
+                   "author": [{"family": "f", "affiliation": ["none", AFFILIATION]}, []],
+                   "accepted": {"date-parts": [["2020", "2", 3]]}}
+    rows = normalized_works(_envelopes(spark, json.dumps({"items": [work, "text", 5, None, [work]]}))).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.member, r.reference_count, r.is_referenced_by_count, r.accepted) == (78, 12, None, dt.date(2020, 2, 3))
+    assert [(x.key, x.year) for x in r.reference] == [("a", None), ("b", "1999")]
+    assert len(r.author) == 1 and [a.name for a in r.author[0].affiliation] == ["n"]
