@@ -26,6 +26,7 @@ _HITS_ARROW = pa.struct([("n_words", pa.int64()),
                          ("items", pa.list_(pa.string()))])
 SPANS = "array<struct<start:int,end:int>>"
 _OTHER = "\0"
+MOST_WORDS = 1_000_000  # distinct words of one automaton, which has 1,112,063 symbols for them
 
 
 def _symbol(i: int) -> str:
@@ -94,6 +95,16 @@ def _scan_column(spark, items: list[tuple[str | None, str]], window: int):
     return scan.asNondeterministic()  # one evaluation per row, also when a filter follows
 
 
+def _sections(text: str, window: int) -> Iterator[str]:
+    """The text, or if it may hold too many distinct words, sections that share ``window - 1`` words."""
+    if len(text) < 2 * MOST_WORDS:
+        yield text
+        return
+    words, step = words_of(text), max(1, MOST_WORDS - window + 1)
+    for i in range(0, max(1, len(words) - window + 1), step):
+        yield b" ".join(words[i:i + step + window - 1]).decode("utf-8", "surrogatepass")
+
+
 def character_spans(text: Column, hits: Column) -> Column:
     """Character offsets (end exclusive) in the original text of each range of hit words."""
 
@@ -115,8 +126,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, out: str = "h
 
     A window is ``window`` consecutive words of an item; a shorter item is one
     window; an item without words has none. The benchmark is read in blocks of at
-    most ``block_chars`` characters (a longer item is a block of its own), each
-    with its own automaton, and the documents are checkpointed between blocks, so
+    most ``block_chars`` characters (a longer item is a block of its own) and a million
+    distinct words, each with its own automaton, and the documents are checkpointed between blocks, so
     memory stays bounded whatever the benchmark's size. Null texts have no words;
     an item whose id is null marks words but is not listed; a column named ``out``
     is replaced; other columns pass through.
@@ -124,7 +135,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, out: str = "h
     spark = docs.sparkSession
     result = docs.withColumn(out, F.lit(None).cast(HITS))
     block: list[tuple[str | None, str]] = []
-    size, done = 0, 0
+    size, done, known = 0, 0, set()
 
     def scanned(df: DataFrame) -> DataFrame:
         if done:
@@ -134,10 +145,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, out: str = "h
 
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("string"), item_text)
     for key, body in items.toLocalIterator():
-        if block and size + len(body) > block_chars:
-            result, done, block, size = scanned(result), done + 1, [], 0
-        block.append((key, body))
-        size += len(body)
+        for section in _sections(body, window):
+            words = set(words_of(section))
+            if block and (size + len(section) > block_chars or len(known) + len(words - known) > MOST_WORDS):
+                result, done, block, size, known = scanned(result), done + 1, [], 0, set()
+            block.append((key, section))
+            size += len(section)
+            known |= words
     return scanned(result)
 
 
