@@ -76,8 +76,8 @@ def find_secrets(docs: DataFrame, out: str = "secrets", text: str = "text", wind
                  mixed_bits: float = 3.6, hex_bits: float = 3.0) -> DataFrame:
     """``docs`` with an array column ``out`` of ``(start, kind, end)`` in code points, ordered by start, then kind.
 
-    ``kind`` indexes ``KINDS``. Spans of kind ``entropy`` are added only where no
-    pattern matched. A null text counts as empty and has no spans; a column named
+    ``kind`` indexes ``KINDS``. Spans of kind ``entropy`` are added where no
+    pattern's match covers the whole string, so a key of which a pattern knows only a part is found whole. A null text counts as empty and has no spans; a column named
     ``out`` is replaced; other columns pass through.
     """
     body, parts = "_secret_text", "_secret_parts"
@@ -91,8 +91,8 @@ def find_secrets(docs: DataFrame, out: str = "secrets", text: str = "text", wind
     string = lambda x: F.substring(F.col(body), x["start"] + 1, x["end"] - x["start"])
     suspicious = lambda v: ~v.rlike(ALLOWED) & (window_entropy(v, window) >= F.when(
         v.rlike("^[0-9a-fA-F]+$"), F.lit(hex_bits)).otherwise(F.lit(mixed_bits)))
-    apart = lambda x: ~F.exists(F.col(f"{parts}.known"), lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    added = F.filter(F.col(f"{parts}.long"), lambda x: apart(x) & suspicious(string(x)))
+    covered = lambda x: F.exists(F.col(f"{parts}.known"), lambda k: (k["start"] <= x["start"]) & (x["end"] <= k["end"]))
+    added = F.filter(F.col(f"{parts}.long"), lambda x: ~covered(x) & suspicious(string(x)))
     return known.withColumn(out, F.array_sort(F.concat(F.col(f"{parts}.known"), added))).drop(body, parts)
 
 
