@@ -74,11 +74,11 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sequence holds at most one document of a source and one of a group of copies and near copies.
     """
-    docs = _table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     groups = near_duplicates.group_texts(docs).withColumnRenamed("node", "_node")
     grouped = with_lengths(docs).withColumn("_node", near_duplicates.text_node(F.col("text"))).join(groups, "_node", "left")
     placed = packing.pack(grouped.withColumn("_cluster", F.coalesce("component", "_cluster")), SEQUENCE_TOKENS,
-                          length="_length", cluster="_cluster")
+                          length="_length", cluster="_cluster", rows=docs.count())
     return placed.withColumnRenamed("key", "doc_id")
 
 

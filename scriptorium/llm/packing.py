@@ -53,7 +53,7 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> list[int]:
 
 
 def pack(docs: DataFrame, capacity: int, key: str = "doc_id", length: str = "length", source: str = "source",
-         cluster: str = "cluster", group: int = 4096) -> DataFrame:
+         cluster: str = "cluster", group: int = 4096, rows: int | None = None) -> DataFrame:
     """``(sequence, position, key, offset, length)``: where each piece of each document goes.
 
     A document longer than ``capacity`` is cut: full pieces fill sequences of their
@@ -61,12 +61,15 @@ def pack(docs: DataFrame, capacity: int, key: str = "doc_id", length: str = "len
     such documents are placed too. Null sources and clusters conflict with nothing.
     Documents are packed in groups of ``group`` rows, which costs at most a few partly
     filled sequences per group and bounds memory; every row is placed exactly once.
+    Documents of equal length are taken in the order in which they arrive. ``rows`` is the
+    number of rows, which is counted if it isn't given.
     """
     narrow = docs.select(
         F.col(key).cast("bigint").alias("key"), F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0)).cast("bigint").alias("length"),
         F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"))
     # Best fit needs a full group to choose from, so a small table is dealt over fewer tasks.
-    parts = max(1, min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // group))
+    count = docs.count() if rows is None else rows
+    parts = max(1, min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // group))
 
     def packed(rows: list[dict], first: int) -> tuple[pa.RecordBatch, int]:
         bits: dict[tuple[str, str], int] = {}
