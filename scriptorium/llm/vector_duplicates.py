@@ -25,6 +25,7 @@ from scriptorium.operators.graph import connected_components
 
 SHARD_ROWS, PART_ROWS, MOST_SHARDS, SAMPLE_PER_SHARD = 2000, 4000, 4096, 24
 CLUSTER, DEGREE, CANDIDATES, ALPHA, BEAM, MARGIN, LONG = 400, 16, 40, 1.44, 24, 0.02, 4
+AUDITED = 1024  # vectors compared with all others to measure the search
 
 
 def usable(vector: Column) -> Column:
@@ -103,10 +104,11 @@ def _adopted(graph: np.ndarray, times: int = 8) -> np.ndarray:
     return back
 
 
-def in_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def in_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, least: float,
+             width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of ``least`` or more that a range-expanding greedy search finds.
 
-    It expands vectors down to a slightly lower cosine, since two vectors in range may only be joined through one beyond it.
+    The search follows the ``width`` best vectors at a time. It expands vectors down to a slightly lower cosine, since two vectors in range may only be joined through one beyond it.
     """
     wide = least - MARGIN
     n, every = len(queries), np.arange(len(queries))
@@ -114,9 +116,9 @@ def in_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, medoids: np.
     seen[:, -1] = True  # the padding
     seen[:, medoids] = True
     start = queries @ x[medoids].T
-    order = np.argsort(-start, axis=1)[:, :BEAM]
+    order = np.argsort(-start, axis=1)[:, :width]
     beam, score = medoids[order], np.take_along_axis(start, order, 1)
-    pad = BEAM - beam.shape[1]
+    pad = width - beam.shape[1]
     beam = np.pad(beam, ((0, 0), (0, pad)), constant_values=-1)
     score = np.pad(score, ((0, 0), (0, pad)), constant_values=-9)
     done = beam < 0
@@ -136,7 +138,7 @@ def in_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, medoids: np.
         found_v.append(new[near[:, 0], near[:, 1]])
         ids, scores = np.hstack([beam[q], new]), np.hstack([score[q], like])
         flags = np.hstack([done[q], ~fresh])
-        top = np.argpartition(-scores, BEAM - 1, axis=1)[:, :BEAM]
+        top = np.argpartition(-scores, width - 1, axis=1)[:, :width]
         beam[q], score[q], done[q] = (np.take_along_axis(v, top, 1) for v in (ids, scores, flags))
     q, v = np.concatenate(found_q), np.concatenate(found_v).astype(np.int64)
     keep = np.unique(q * len(x) + v)
@@ -224,7 +226,7 @@ def shards_in_reach(units: np.ndarray, centres: np.ndarray, least: float) -> tup
 
 
 def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarray]],
-                 least: float) -> tuple[DataFrame, DataFrame]:
+                 least: float, width: int = BEAM) -> tuple[DataFrame, DataFrame]:
     """``(row, n_links)`` and spanning ``(src, dst)`` links of ``(row, label, dim, unit)`` vectors."""
 
     def near(rows: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -270,7 +272,7 @@ def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarra
             small = held.astype(np.float32)
             graph, medoids = pruned_graph(small)
             for i in range(0, split, 512):
-                q, v = in_range(asks[i:i + 512].astype(np.float32), small, graph, medoids, least - 1e-5)
+                q, v = in_range(asks[i:i + 512].astype(np.float32), small, graph, medoids, least - 1e-5, width)
                 q = q + i
                 exact = np.einsum("kd,kd->k", asks[q], held[v]) >= least
                 q, v = q[exact], v[exact]
@@ -292,8 +294,38 @@ def link_vectors(vectors: DataFrame, centroids: dict[tuple, tuple[int, np.ndarra
             found.where("row <> joined").select(F.col("row").alias("src"), F.col("joined").alias("dst")))
 
 
+def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, sample: int = AUDITED) -> float:
+    """Average share of a vector's links that the search found, over those of ``sample`` vectors that have any.
+
+    Every sampled vector is compared with all others of its label. All found links are
+    verified, so their number alone tells how many are missing. Without any links it is 1.
+    """
+    chosen = vectors.orderBy(F.xxhash64("row"), "row").limit(sample).collect()
+    found = {r["row"]: r.n_links for r in counts.where(F.col("row").isin([r["row"] for r in chosen])).collect()}
+    groups: dict[tuple, list] = {}
+    for r in chosen:
+        groups.setdefault((r.label, r.dim), []).append(r)
+    rows = {k: np.array([r["row"] for r in g]) for k, g in groups.items()}
+    units = {k: np.array([r.unit for r in g]).T for k, g in groups.items()}
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {k: np.zeros(len(r), np.int64) for k, r in rows.items()}
+        for batch in batches:
+            places: dict[tuple, list[int]] = {}
+            for i, k in enumerate(zip(batch["label"].to_pylist(), batch["dim"].to_pylist())):
+                places.setdefault(k, []).append(i)
+            for k in places.keys() & totals.keys():
+                totals[k] += (_matrix(batch["unit"].take(pa.array(places[k]))) @ units[k] >= least).sum(axis=0)
+        for k, n in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(rows[k]), pa.array(n)], names=["row", "n"])
+
+    true = vectors.select("label", "dim", "unit").mapInArrow(compared, "row bigint, n bigint").groupBy("row").agg(F.sum("n").alias("n"))
+    shares = [min(1.0, found.get(r["row"], 0) / (r.n - 1)) for r in true.collect() if r.n > 1]  # each finds itself too
+    return float(np.mean(shares)) if shares else 1.0
+
+
 def near_duplicate_vectors(table: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
-                           label: str = "label") -> DataFrame:
+                           label: str = "label", recall: float = 0.98) -> DataFrame:
     """``(key, n_links, component, kept)``, one row per input row.
 
     Vectors are compared only with others of the same label and length, and linked at
@@ -301,7 +333,8 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.93, key: str = "ve
     or holds null or non-finite components, have no links. ``component`` is the smallest
     key reachable by links. Repeated rows link with each other. Each vector searches
     every shard that a link of its own may lead to, which without any clusters in the
-    data is a large part of them.
+    data is a large part of them. The recall of the search is measured on a sample of
+    vectors, and the search is repeated four times as wide while it is under ``recall``.
     """
     typed = F.col(vector).cast("array<double>")
     rows = stored(table.select(F.col(key).alias("key"), F.col(label).alias("label"), typed.alias("vector")).withColumn(
@@ -312,7 +345,11 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.93, key: str = "ve
 
     good = rows.where(F.col("label").isNotNull() & usable(F.col("vector")))
     vectors = stored(good.select("row", "label", F.size("vector").alias("dim"), F.arrow_udf(normalised, "array<double>")("vector").alias("unit")), "units")
-    counts, links = link_vectors(vectors, _centroids(vectors), least)
+    centroids, width = _centroids(vectors), BEAM
+    counts, links = link_vectors(vectors, centroids, least, width)
+    while width < PART_ROWS and audit_recall(vectors, counts, least) < recall:
+        width *= 4
+        counts, links = link_vectors(vectors, centroids, least, width)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(nodes, links).select(F.col("id").alias("row"), F.col("component").alias("group"))
     found = rows.select("row", "key").join(groups, "row", "left").join(counts, "row", "left").withColumn(
