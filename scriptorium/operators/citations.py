@@ -145,8 +145,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
 
 
-def _starts(words: Column, size: int) -> Column:
-    return F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
+def _runs(text: str, size: int) -> Column:
+    """Hashes of all runs of ``size`` words in a column of words parted by spaces; empty if it has fewer."""
+    words = F.split(text, " ")
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, size), " "))))
 
 
 def link_references_by_title(references: DataFrame, works: DataFrame, fewest: int = 4) -> DataFrame:
@@ -155,23 +158,25 @@ def link_references_by_title(references: DataFrame, works: DataFrame, fewest: in
     ``references`` has ``citing_doi``, ``position`` and ``text``; ``works`` has ``doi``, ``title`` and
     ``issued``, a date. Titles of fewer than ``fewest`` words are not looked for. The longest
     title counts, then the smallest DOI. Each title is looked up by its run of ``fewest`` words that the
-    fewest titles hold, so a common phrase doesn't bring all of them together.
+    fewest titles hold, so a common phrase doesn't bring all of them together. Runs and texts are looked
+    up by their hashes, which keeps the many rows short; the texts themselves decide.
     """
-    run = lambda words, at: F.array_join(F.slice(words, at, fewest), " ")
     titles = works.select("doi", _words(F.col("title")).alias("words"), F.year("issued").cast("string").alias("year")).where(
         (F.size("words") >= fewest) & F.col("year").isNotNull())
-    titles = titles.groupBy("words", "year").agg(F.min("doi").alias("cited_doi"))
-    runs = titles.select("words").distinct().select("words", F.explode(_starts(F.col("words"), fewest)).alias("at")).select(
-        "words", run("words", F.col("at")).alias("run")).distinct()
-    rarest = runs.join(runs.groupBy("run").agg(_count().alias("n")), "run").groupBy("words").agg(F.min(F.struct("n", "run")).alias("key"))
-    titles = titles.join(rarest, "words").select(F.col("key.run").alias("run"), F.col("words").alias("title"), "year", "cited_doi")
+    titles = titles.groupBy(F.array_join("words", " ").alias("title"), "year").agg(F.min("doi").alias("cited_doi"))
+    runs = titles.select(F.xxhash64("title").alias("title_key"), F.explode(_runs("title", fewest)).alias("run")).distinct()
+    rarest = runs.join(runs.groupBy("run").agg(_count().alias("n")), "run").groupBy("title_key").agg(F.min(F.struct("n", "run")).alias("rarest"))
+    # Any run of a title finds it, so one that belongs to another title with the same hash is replaced.
+    own = _runs("title", fewest)
+    titles = titles.withColumn("title_key", F.xxhash64("title")).join(rarest, "title_key").select(
+        F.when(F.array_contains(own, F.col("rarest.run")), F.col("rarest.run")).otherwise(own[0]).alias("run"), "title", "year", "cited_doi")
 
     # Repeated references are told apart by a number; their long texts are matched once.
     rows = references.where(F.length("text") > 0).withColumn("text", F.array_join(_words(F.col("text")), " "))
-    texts = rows.select("text").distinct().withColumn("words", F.split("text", " "))
-    looked_up = texts.select("text", F.explode(_starts(F.col("words"), fewest)).alias("at"), "words").select(
-        "text", run("words", F.col("at")).alias("run")).distinct()
+    texts = rows.select("text").distinct().withColumn("text_key", F.xxhash64("text"))
+    looked_up = texts.select("text_key", F.explode(_runs("text", fewest)).alias("run"))
+    candidates = looked_up.join(titles, "run").drop("run").distinct()
     inside = lambda part: F.concat(F.lit(" "), F.col("text"), F.lit(" ")).contains(F.concat(F.lit(" "), part, F.lit(" ")))
-    found = looked_up.join(titles, "run").where(inside(F.array_join("title", " ")) & inside(F.col("year")))
-    best = found.groupBy("text").agg(F.min(F.struct((-F.size("title")).alias("words"), "cited_doi")).alias("best"))
+    found = texts.join(candidates, "text_key").where(inside(F.col("title")) & inside(F.col("year")))
+    best = found.groupBy("text").agg(F.min(F.struct((-F.size(F.split("title", " "))).alias("words"), "cited_doi")).alias("best"))
     return rows.join(best, "text").select("citing_doi", "position", "best.cited_doi", (-F.col("best.words")).alias("title_words"))

@@ -83,3 +83,11 @@ def test_titles_in_references_match_a_plain_search(spark):
                                              spark.createDataFrame(works, "doi string, title string, issued date"))
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert len(expected) > 40
+
+
+def test_runs_of_words_are_looked_up_as_short_hashes(spark):
+    rows = spark.createDataFrame([("a study of rare birds in a study of rare birds",), ("study of rare birds",), ("rare birds",)], "text string")
+    found = rows.select(citations._runs("text", 4).alias("runs"))
+    assert found.schema["runs"].dataType.elementType.simpleString() == "bigint"
+    long, short, none = (r.runs for r in found.collect())
+    assert len(long) == 7 and long[1] == short[0] and len(short) == 1 and none == []
