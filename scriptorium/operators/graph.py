@@ -98,38 +98,44 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_iter: int = 500, partitions: int | None = None) -> DataFrame:
     """``(id, rank)``, ranks summing to 1; dangling nodes spread their rank over all nodes.
 
-    Edges are hash-partitioned by source and ranks by node id with the same
-    partition count, and both are checkpointed, so each iteration shuffles
-    only the per-edge contributions (combined map-side by target). Each
+    Nodes are numbered first, so that only numbers are shuffled. Edges to or from other ids are left out.
+    Edges are cached, hash-partitioned by source. Unlike a checkpoint, the cache tells
+    Spark how they are partitioned, so an iteration never moves them: it shuffles
+    the ranks and the contributions, which are combined map-side by target. Each
     iteration ends with one aggregate giving the total change and the next
     dangling mass, the only values that reach the driver.
     """
     spark = nodes.sparkSession
+    nodes = _cut(nodes.select("id", F.monotonically_increasing_id().alias("node")))
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = _cut(edges.select("src", "dst").distinct().repartition(parts, "src"))
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    base = _cut(nodes.select("id").join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.coalesce(F.col("out"), F.lit(0)).alias("out")).repartition(parts, "id"))
-    ranks = _cut(base.select("id", "out", F.lit(1.0 / n_nodes).alias("rank")))
-    dangling = ranks.where(F.col("out") == 0).count() / n_nodes
-    teleport = (1.0 - damping) / n_nodes
-    for _ in range(max_iter):
-        sending = ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("c"))
-        incoming = e.join(sending, "src").groupBy("dst").agg(F.sum("c").alias("inflow"))
-        nxt = _cut(base.join(incoming.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "out",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n_nodes)))
-            .alias("rank")))
-        stats = nxt.alias("a").join(ranks.alias("b"), "id").agg(
-            F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("a.out") == 0, F.col("a.rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks, dangling = nxt, stats["dangling"]
-        if stats["delta"] < tol:
-            return ranks.select("id", "rank")
+    number = lambda end: nodes.select(F.col("id").alias(end), F.col("node").alias(f"{end}_node"))
+    e = edges.select("src", "dst").distinct().join(number("src"), "src").join(number("dst"), "dst").select(
+        F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
+    e = _cut(e).repartition(parts, "src").persist()
+    try:
+        out_deg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+        ranks = _cut(nodes.join(out_deg, "node", "left").select(
+            "node", F.coalesce(F.col("out"), F.lit(0)).alias("out"), F.lit(1.0 / n_nodes).alias("rank")))
+        dangling = ranks.where(F.col("out") == 0).count() / n_nodes
+        teleport = (1.0 - damping) / n_nodes
+        for _ in range(max_iter):
+            sending = ranks.where(F.col("out") > 0).select(F.col("node").alias("src"), (F.col("rank") / F.col("out")).alias("c"))
+            incoming = e.join(sending, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("inflow"))
+            rank = F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n_nodes))
+            ranks = _cut(ranks.join(incoming, "node", "left").select(
+                "node", "out", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")))
+            stats = ranks.agg(
+                F.sum("change").alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            ).first()
+            dangling = stats["dangling"]
+            if stats["delta"] < tol:
+                return nodes.join(ranks, "node").select("id", "rank")
+    finally:
+        e.unpersist()
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 

@@ -85,3 +85,11 @@ def test_reachability_with_cycles(spark):
         closure |= more
     _, e = _graph(spark, [], edges)
     assert {(r.src, r.dst) for r in reachability(e).collect()} == closure
+
+
+def test_pagerank_leaves_out_edges_to_other_ids(spark):
+    nodes, edges = ["a", "b", "c"], [("a", "b"), ("a", "c"), ("b", "a")]
+    ranks = lambda more: {r.id: r.rank for r in pagerank(*_graph(spark, nodes, edges + more), damping=0.5, tol=1e-9).collect()}
+    got, expected = ranks([("b", "elsewhere"), ("elsewhere", "c")]), ranks([])
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert all(abs(got[x] - expected[x]) < 1e-8 for x in nodes)
