@@ -362,17 +362,18 @@ def group_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Data
     return groups.withColumnRenamed("id", "node")
 
 
-def spread_sample(docs: DataFrame, text: str = "text") -> DataFrame:
+def spread_sample(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` without most near copies, by one aggregation; for samples, since it leaves a few of them.
 
-    A text goes if others come before it at more than half of the sketch values. Near
+    A text goes if others with smaller keys hold more than half of its sketch values. Near
     copies agree on most of these, other texts on hardly any.
     """
-    values = _sketches(docs, text).select("node", F.posexplode("bands").alias("number", "band"))
-    first = values.groupBy("number", "band").agg(F.min("node").alias("first"))
-    copies = values.join(first, ["number", "band"]).groupBy("node").agg(
-        F.sum((F.col("first") < F.col("node")).cast("int")).alias("behind")).where(F.col("behind") > FUNCTIONS // 2).select("node")
     rows = docs.withColumn("_node", text_node(F.col(text)))
+    places = rows.groupBy(F.col("_node").alias("node")).agg(F.min(key).alias("key")).select("node", F.struct("key", "node").alias("place"))
+    values = _sketches(docs, text).join(places, "node").select("node", "place", F.posexplode("bands").alias("number", "band"))
+    first = values.groupBy("number", "band").agg(F.min("place").alias("first"))
+    copies = values.join(first, ["number", "band"]).groupBy("node").agg(
+        F.sum((F.col("first") < F.col("place")).cast("int")).alias("behind")).where(F.col("behind") > FUNCTIONS // 2).select("node")
     return rows.join(copies, rows["_node"] == copies["node"], "left_anti").drop("_node")
 
 

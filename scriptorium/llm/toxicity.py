@@ -164,7 +164,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
     share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(1, known.count())))
     rows = docs.where(F.col(text).isNotNull() & share).select(key, F.col(text).alias("text")).join(known.where(share), key)
     # Counting each near copy would make its words telling.
-    return spread_sample(stored(rows, "toxicity-sample")).groupBy("text").agg(
+    return spread_sample(stored(rows, "toxicity-sample"), key).groupBy("text").agg(
         F.min_by("toxic", key).alias("toxic")).select("toxic", "text")
 
 
