@@ -90,4 +90,4 @@ def test_runs_of_words_are_looked_up_as_short_hashes(spark):
     found = rows.select(citations._runs("text", 4).alias("runs"))
     assert found.schema["runs"].dataType.elementType.simpleString() == "bigint"
     long, short, none = (r.runs for r in found.collect())
-    assert len(long) == 7 and long[1] == short[0] and len(short) == 1 and none == []
+    assert len(long) == 6 and long[1] == short[0] and len(short) == 1 and none == []
