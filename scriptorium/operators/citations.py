@@ -8,40 +8,62 @@ up through their rarest words.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import date_parts_to_date
 from scriptorium.functions.text import fold_identifier
 from scriptorium.operators.versions import catalog_latest, registry_winners
+from scriptorium.session import checkpoint_root
 
 
 def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def related_works(catalog: DataFrame, top: int = 10, common: int = 1000) -> DataFrame:
+def _tasks(df: DataFrame, pairs: float | None, each: int) -> int:
+    """Over how many tasks to spread ``pairs``, about ``each`` to a task, so that a task's memory doesn't grow with the table."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((pairs or 0) / each))
+
+
+def related_works(catalog: DataFrame, top: int = 10, common: int = 1000, each: int = 1_000_000) -> DataFrame:
     """``(id, rank, related_id, shared, similarity)``: the ``top`` works that share most references with each work.
 
     References cited by more than ``common`` works are compared as sets: works with the
     same set of them are alike, so each set needs only its few best partners. Adding them to the pairs that
-    rarer references give is exact.
+    rarer references give is exact. The pairs are counted first and dealt over tasks, about ``each`` to a task.
     """
     refs = F.array_except(F.array_distinct(F.filter("referenced_works", lambda r: r.isNotNull())), F.array("id"))
     works = catalog_latest(catalog, ["referenced_works"]).select("id", refs.alias("refs")).where(F.size("refs") > 0)
+    checkpoint_root(catalog.sparkSession)
+    works = works.checkpoint()
     edges = works.select("id", F.explode("refs").alias("ref"))
     uses = edges.groupBy("ref").agg(_count().alias("n")).where("n > 1")
+    pairs, most = uses.agg(F.sum(F.when(F.col("n") <= common, F.col("n") * F.col("n"))), F.max("n")).first()
+    tasks = _tasks(works, pairs, each)
     edges = edges.join(uses, "ref")
 
-    rare = edges.where(F.col("n") <= common).select("ref", "id")
-    pairs = rare.join(rare.withColumnRenamed("id", "related_id"), "ref").where("id <> related_id")
-    pairs = pairs.groupBy("id", "related_id").agg(_count().alias("rare"))
+    rare = edges.where(F.col("n") <= common).select("ref", "id").repartition(tasks, "ref")
+    pairs = rare.join(rare.withColumnRenamed("id", "related_id"), "ref").where("id <> related_id").select("id", "related_id")
+    count = lambda side: pairs.repartition(tasks, side).groupBy("id", "related_id").agg(_count().alias("shared"))
+    found = count("id") if (most or 0) <= common else _with_common(
+        count("related_id"), edges.where(F.col("n") > common), top, tasks)
+    order = Window.partitionBy("id").orderBy(F.desc("shared"), "related_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    sizes = lambda key, out: works.select(F.col("id").alias(key), F.size("refs").alias(out))
+    return ranked.join(sizes("id", "own"), "id").join(sizes("related_id", "other"), "related_id").select(
+        "id", "rank", "related_id", "shared", (F.col("shared") / (F.col("own") + F.col("other") - F.col("shared"))).alias("similarity"))
 
-    sets = edges.where(F.col("n") > common).groupBy("id").agg(F.array_sort(F.collect_set("ref")).alias("common"))
+
+def _with_common(pairs: DataFrame, edges: DataFrame, top: int, tasks: int) -> DataFrame:
+    """Adds the common references in ``edges`` to ``pairs``, and the best partners that only they give."""
+    sets = edges.groupBy("id").agg(F.array_sort(F.collect_set("ref")).alias("common"))
     of = lambda side: sets.select(F.col("id").alias(side), F.col("common").alias(f"{side}_set"))
     both = F.coalesce(F.size(F.array_intersect("id_set", "related_id_set")), F.lit(0))
-    near = pairs.join(of("id"), "id", "left").join(of("related_id"), "related_id", "left").select(
-        "id", "related_id", (F.col("rare") + F.greatest(both, F.lit(0))).alias("shared"))
+    near = pairs.join(of("related_id"), "related_id", "left").repartition(tasks, "id").join(of("id"), "id", "left").select(
+        "id", "related_id", (F.col("shared") + F.greatest(both, F.lit(0))).alias("shared"))
 
     # One work more than asked for, since a work is its own best partner.
     first = sets.withColumn("place", F.row_number().over(Window.partitionBy("common").orderBy("id"))).where(F.col("place") <= top + 1)
@@ -52,13 +74,7 @@ def related_works(catalog: DataFrame, top: int = 10, common: int = 1000) -> Data
     partners = partners.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + 1)
     far = sets.join(partners.select(F.col("asked").alias("common"), F.col("id").alias("related_id"), "shared"), "common").where(
         "id <> related_id").select("id", "related_id", "shared")
-
-    found = near.unionByName(far).groupBy("id", "related_id").agg(F.max("shared").alias("shared"))
-    order = Window.partitionBy("id").orderBy(F.desc("shared"), "related_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    sizes = lambda key, out: works.select(F.col("id").alias(key), F.size("refs").alias(out))
-    return ranked.join(sizes("id", "own"), "id").join(sizes("related_id", "other"), "related_id").select(
-        "id", "rank", "related_id", "shared", (F.col("shared") / (F.col("own") + F.col("other") - F.col("shared"))).alias("similarity"))
+    return near.unionByName(far).repartition(tasks, "id").groupBy("id", "related_id").agg(F.max("shared").alias("shared"))
 
 
 def _institutions(author: Column) -> Column:

@@ -60,6 +60,22 @@ def test_a_work_with_very_many_institutions(spark):
     assert got["i001", "i002"] == (3, 2018, 2020) and got["i003", "i004"] == (1, 2020, 2020)
 
 
+def _dealt_over(df, key: str) -> set[int]:
+    """Numbers of tasks that the plan deals rows over by ``key``."""
+    return {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (?:\w+#\d+L?, )?(\d+)\)", df._jdf.queryExecution().toString())}
+
+
+@pytest.mark.parametrize("common", [10, 1000])
+def test_more_pairs_of_related_works_take_more_tasks(spark, common):
+    # One reference that 40 works cite, and four that eight works cite each.
+    rows = [(f"w{g}{i:02d}", [f"r{g}"], dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)) for g in range(5) for i in range(8 if g else 40)]
+    table = spark.createDataFrame(rows, "id string, referenced_works array<string>, updated_date date, updated timestamp")
+    pairs = 4 * 8 * 8 + (40 * 40 if common > 40 else 0)
+    got = citations.related_works(table, common=common, each=10)
+    assert -(-pairs // 10) in _dealt_over(got, "id")
+    assert got.count() == 40 * 10 + 4 * 8 * 7
+
+
 def test_titles_in_references_match_a_plain_search(spark):
     rng = random.Random(5)
     words = "on the study of rare birds in high été 2019 lands".split()
