@@ -88,22 +88,29 @@ def _issue_year(works: DataFrame) -> DataFrame:
     return works.withColumn("year", F.year(date_parts_to_date(F.col("issued"))))
 
 
-def institution_collaborations(registry: DataFrame, block: int = 100) -> DataFrame:
+def institution_collaborations(registry: DataFrame, block: int = 100, each: int = 1_000_000) -> DataFrame:
     """``(institution_a, institution_b, works, first_year, last_year)`` of every two institutions with common works.
 
-    A work's institutions are paired in blocks of ``block``. Works with several blocks are
-    spread over tasks, one row for each two blocks.
+    A work's institutions are paired in blocks of ``block``, one row for each two blocks. The
+    pairs are counted first and dealt over tasks, about ``each`` to a task: by work, to add up
+    the pairs of each share of the works, then by pair.
     """
     works = _issue_year(registry_winners(registry, ("author", "issued"))).select("doi", "year", _institutions(F.col("author")).alias("ids"))
+    checkpoint_root(registry.sparkSession)
+    works = works.where(F.size("ids") > 1).checkpoint()
+    size = F.size("ids").cast("bigint")
+    tasks = _tasks(works, works.agg(F.sum(size * (size - 1) / 2)).first()[0], each)
     blocks = F.transform(F.sequence(F.lit(0), F.ceil(F.size("ids") / block).cast("int") - 1), lambda i: F.slice("ids", i * block + 1, block))
-    few = works.where((F.size("ids") > 1) & (F.size("ids") <= block)).select("year", F.col("ids").alias("a"), F.col("ids").alias("b"))
-    many = works.where(F.size("ids") > block).withColumn("blocks", blocks).select("doi", "year", F.posexplode("blocks").alias("i", "a"), "blocks")
-    many = many.select("doi", "year", "i", "a", F.posexplode("blocks").alias("j", "b")).where("i <= j").repartition("doi", "i", "j")
+    rows = works.withColumn("blocks", blocks).select("doi", "year", F.posexplode("blocks").alias("i", "a"), "blocks")
+    rows = rows.select("doi", "year", "i", "a", F.posexplode("blocks").alias("j", "b")).where("i <= j")
+    rows = rows.select(F.pmod(F.xxhash64("doi", "i", "j"), F.lit(16 * tasks)).alias("share"), "year", "a", "b").repartition(tasks, "share")
     pair = F.flatten(F.transform("a", lambda x: F.transform(F.filter("b", lambda y: x < y), lambda y: F.struct(
         x.alias("institution_a"), y.alias("institution_b")))))
-    pairs = few.unionByName(many.select("year", "a", "b")).select("year", F.explode(pair).alias("p")).select("p.*", "year")
-    return pairs.groupBy("institution_a", "institution_b").agg(
+    pairs = rows.select("share", "year", F.explode(pair).alias("p")).select("share", "p.*", "year")
+    pairs = pairs.groupBy("share", "institution_a", "institution_b").agg(
         _count().alias("works"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return pairs.repartition(tasks, "institution_a", "institution_b").groupBy("institution_a", "institution_b").agg(
+        F.sum("works").alias("works"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
 
 
 def registry_changes(registry: DataFrame, since: str) -> DataFrame:

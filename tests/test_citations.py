@@ -76,6 +76,15 @@ def test_more_pairs_of_related_works_take_more_tasks(spark, common):
     assert got.count() == 40 * 10 + 4 * 8 * 7
 
 
+def test_more_pairs_of_institutions_take_more_tasks(spark):
+    rows = [(f"10/{k}", (k,), "f", [([([(f"i{k % 7}{i}",)],)],) for i in range(9)], ([["2020"]],)) for k in range(21)]
+    table = spark.createDataFrame(rows, "doi string, indexed struct<timestamp: long>, source_file string, author array<struct<affiliation: "
+                                  "array<struct<id: array<struct<id: string>>>>>>, issued struct<date_parts: array<array<string>>>")
+    got = citations.institution_collaborations(table, block=4, each=10)
+    assert _dealt_over(got, "share") == _dealt_over(got, "institution_a") == {-(-21 * 36 // 10)}
+    assert Counter(r.works for r in got.collect()) == {3: 7 * 36}
+
+
 def test_titles_in_references_match_a_plain_search(spark):
     rng = random.Random(5)
     words = "on the study of rare birds in high été 2019 lands".split()
