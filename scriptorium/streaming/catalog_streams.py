@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +13,23 @@ from scriptorium.operators.catalog import classify_works
 from scriptorium.schemas import CATALOG_WORKS_DDL, CLASSIFICATION_DDL, struct_of
 
 LATE_DELAY = "7 days"
+STATE_PARTITIONS = 4
+
+
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams first started inside keep their state in few partitions.
+
+    Counts per day are small however many works arrive, but every micro-batch commits every
+    partition of the state. A stream keeps its number of partitions when it starts again.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
 
 
 def read_catalog_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,8 +90,9 @@ def start_share_by_day_stream(spark: SparkSession, source: str, changes: str, ch
         F.count(F.lit(1)).alias("classified"),
         F.count(F.when(F.col("is_research"), 1)).alias("research"),
     )
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_append_changes(changes)).start())
+    with _small_state(spark):
+        return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(_append_changes(changes)).start())
 
 
 def share_by_day(spark: SparkSession, changes: str) -> DataFrame:
@@ -102,10 +123,11 @@ def start_late_update_streams(spark: SparkSession, source: str, changes: str, ch
         .select(_utc_day(F.col("window.start")).alias("day"), "rows")
     )
     totals = works.groupBy(_utc_day(F.col("updated")).alias("day")).agg(F.count(F.lit(1)).alias("total"))
-    q1 = (counted.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counted")
-          .foreachBatch(_append_changes(f"{changes}/counted")).start())
-    q2 = (totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
-          .foreachBatch(_append_changes(f"{changes}/totals")).start())
+    with _small_state(spark):
+        q1 = (counted.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counted")
+              .foreachBatch(_append_changes(f"{changes}/counted")).start())
+        q2 = (totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
+              .foreachBatch(_append_changes(f"{changes}/totals")).start())
     return q1, q2
 
 

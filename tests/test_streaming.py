@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,6 +74,21 @@ def test_late_update_counts_follow_the_watermark(spark, tmp_dir):
     assert sum(d for _, d in expected.values()) > 0
 
 
+def test_counts_by_day_keep_their_state_in_few_partitions(spark, tmp_dir):
+    works, _ = _works(spark)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        _deliver(spark, tmp_dir, works.where("updated_date < '2025-01-15'"), lambda s: list(cs.start_late_update_streams(
+            spark, s, f"{tmp_dir}/changes", f"{tmp_dir}/ckpt")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    for name in ("counted", "totals"):
+        parts = [p for p in os.listdir(f"{tmp_dir}/ckpt/{name}/state/0") if p.isdigit()]
+        assert len(parts) == cs.STATE_PARTITIONS
+
+
 def test_classify_stream_restarts_without_loss_or_repeat(spark, tmp_dir):
     from tests.test_classify import STAND_IN, _work
 
