@@ -64,8 +64,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_lengths(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_length``, the number of words and signs and one end, and ``_cluster``, equal for equal texts."""
-    pieces = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
-    return docs.withColumns({"_length": F.coalesce(pieces, F.lit(0)) + 1,
+    # With every word cut to one letter and no space left, each character is a word or a sign.
+    pieces = F.regexp_replace(F.regexp_replace("text", r"\s*+[\p{L}\p{N}]++\s*+", "a"), r"\s++", "")
+    return docs.withColumns({"_length": F.coalesce(F.length(pieces), F.lit(0)) + 1,
                              "_cluster": F.when(F.length("text") > 0, F.xxhash64(F.lower(F.trim("text"))))})
 
 
