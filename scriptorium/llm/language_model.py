@@ -37,7 +37,7 @@ _BLOCK_ARROW = pa.schema([
     ("ends", pa.list_(pa.int64())), *[(n, pa.binary()) for n in ("tokens", "hashes", "classes", "counts")]])
 
 
-def encode_corpus(docs: DataFrame, train: Column, key: str, text: str, block_tokens: int = 2_000_000) -> DataFrame:
+def encode_corpus(docs: DataFrame, train: Column, key: str, text: str, block_tokens: int = 1_000_000) -> DataFrame:
     """Blocks of whole documents: their tokens as numbers, and hash, class and training count of each distinct word."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
